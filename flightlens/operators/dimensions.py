@@ -205,8 +205,8 @@ def _expand_months(keys: DataFrame, obs: DataFrame) -> DataFrame:
         return keys.withColumn("period", F.lit(None).cast("int")).limit(0)
     lo = F.make_date(F.lit(bounds["lo"].year), F.lit(bounds["lo"].month), F.lit(1))
     hi = F.make_date(F.lit(bounds["hi"].year), F.lit(bounds["hi"].month), F.lit(1))
-    expanded = keys.withColumn(
-        "period", period_of(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))))
+    expanded = (keys.withColumn("_m", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))))
+                .withColumn("period", period_of(F.col("_m"))).drop("_m"))
     return expanded.join(F.broadcast(observation_months(obs)), "period", "left_semi")
 
 
