@@ -106,4 +106,10 @@ def dashboard_rows_with_label(spark: SparkSession, root: str) -> DataFrame:
     return inputs.stand_in_prediction(inputs.dashboard(spark, root))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
+
+
+def dashboard_contract_check(spark: SparkSession, root: str) -> DataFrame:
+    """Declared type, requiredness and null count of every dashboard column."""
+    from flightlens.operators import quality
+    return quality.contract_check(inputs.dashboard(spark, root), enrich.DASHBOARD_SCHEMA,
+                                  enrich.CAUSE_COLUMNS)
