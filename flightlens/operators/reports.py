@@ -33,20 +33,20 @@ def route_delays(dashboard: DataFrame) -> DataFrame:
             .agg(F.avg("AirTime").alias("avg_air_time"), *delay_measures()))
 
 
-# Delay cuts: cut name -> text of the grouped value.
-DELAY_CUTS: list[tuple[str, Column]] = [
-    ("airline", F.col("AirlineName")),
-    ("origin", F.col("OriginAirport")),
-    ("condition", F.col("DepartureWeatherCondition")),
-    ("weekday", F.col("DayOfWeek").cast("string")),
-    ("hour", F.col("ScheduledDepartureHour").cast("string")),
+# Delay cuts: cut name -> column whose text is the grouped value.
+DELAY_CUTS: list[tuple[str, str]] = [
+    ("airline", "AirlineName"),
+    ("origin", "OriginAirport"),
+    ("condition", "DepartureWeatherCondition"),
+    ("weekday", "DayOfWeek"),
+    ("hour", "ScheduledDepartureHour"),
 ]
 
 
 def delay_cuts(dashboard: DataFrame) -> DataFrame:
     """Several breakdowns from one scan, as grouping sets over the cut columns."""
     named = dashboard.select(
-        *[expr.alias(f"_cut_{name}") for name, expr in DELAY_CUTS],
+        *[F.col(c).cast("string").alias(f"_cut_{name}") for name, c in DELAY_CUTS],
         (F.col("DepartureDelayed") == 1).alias("_delayed"), "DepartureDelayMinutes")
     cut_cols = [f"_cut_{name}" for name, _ in DELAY_CUTS]
     agg = (named.groupingSets([[c] for c in cut_cols], *cut_cols)
