@@ -13,6 +13,9 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "<null>"
+        if v.is_integer():
+            # Integer columns holding nulls arrive as floats from pandas.
+            return str(int(v))
         return f"{round(v, 6) + 0.0:.6f}"
     if isinstance(v, bool):
         return str(v)
