@@ -46,6 +46,32 @@ def federal_holidays(first_year: int = 2000, last_year: int = 2030,
     return sorted(d for d in out if start <= d <= end)
 
 
-def is_holiday(date_col: Column) -> Column:
-    """True when the date is an observed federal holiday (2000 to 2030)."""
-    return date_col.isin([d.isoformat() for d in federal_holidays()]) & date_col.isNotNull()
+def _fixed_holiday(d: Column) -> Column:
+    """The date is a fixed-date federal holiday (before moving weekend days)."""
+    m, day = F.month(d), F.dayofmonth(d)
+    return (((m == 1) & (day == 1)) | ((m == 7) & (day == 4)) | ((m == 11) & (day == 11))
+            | ((m == 12) & (day == 25)) | ((m == 6) & (day == 19) & (F.year(d) >= 2021)))
+
+
+def is_holiday(date_col: Column, start: dt.date = dt.date(2000, 1, 1),
+               end: dt.date = dt.date(2030, 1, 1)) -> Column:
+    """True when the date is an observed federal holiday between ``start`` and ``end``.
+
+    The same rules as :func:`federal_holidays`, as one column expression: a fixed-date
+    holiday on Saturday is observed the Friday before, one on Sunday the Monday after;
+    the others are the n-th (or last) given weekday of their month.
+    """
+    d = date_col.cast("date")
+    dow = F.weekday(d)  # Monday 0 .. Sunday 6
+    m, day = F.month(d), F.dayofmonth(d)
+    fixed = ((_fixed_holiday(d) & (dow < 5)) | ((dow == 4) & _fixed_holiday(F.date_add(d, 1)))
+             | ((dow == 0) & _fixed_holiday(F.date_sub(d, 1))))
+    monday = dow == 0
+    floating = ((monday & (m == 1) & day.between(15, 21))     # Martin Luther King Jr. Day
+                | (monday & (m == 2) & day.between(15, 21))   # Washington's Birthday
+                | (monday & (m == 5) & (day >= 25))           # Memorial Day
+                | (monday & (m == 9) & (day <= 7))            # Labor Day
+                | (monday & (m == 10) & day.between(8, 14))   # Columbus Day
+                | ((dow == 3) & (m == 11) & day.between(22, 28)))  # Thanksgiving
+    in_range = (d >= F.lit(start)) & (d <= F.lit(end))
+    return F.coalesce(in_range & (fixed | floating), F.lit(False))

@@ -10,11 +10,15 @@ def hhmm_to_timestamp(date: Column, hhmm: Column) -> Column:
     """The wall-clock instant of an HHMM clock value on a date.
 
     Hour is ``floor(hhmm / 100)`` and minute ``hhmm % 100``.  Values that give no valid
-    time, such as 2400, give null instead of failing the job.
+    time (hour outside 0..23 or minute outside 0..59, such as 2400) give null instead of
+    failing the job.  Built as the date's midnight plus minutes, which is plain arithmetic
+    on the timestamp's microseconds.
     """
-    return F.try_make_timestamp_ntz(
-        F.year(date), F.month(date), F.dayofmonth(date),
-        F.floor(hhmm / 100).cast("int"), (hhmm % 100).cast("int"), F.lit(0))
+    hour = F.floor(hhmm / 100)
+    minute = hhmm - hour * 100
+    valid = (hour >= 0) & (hour < 24) & (minute < 60)
+    return F.when(valid, F.timestamp_add("MINUTE", (hour * 60 + minute).cast("int"),
+                                         date.cast("timestamp_ntz")))
 
 
 def floor_hour(ts: Column) -> Column:

@@ -234,3 +234,11 @@ def station_month_coverage(stations: DataFrame, obs: DataFrame) -> DataFrame:
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                     F.coalesce("hours", F.lit(0)).cast("long").alias("hours"),
                     "first_time", "last_time"))
+
+
+def union_series(frames: list[DataFrame]) -> DataFrame:
+    """Stack observation tables by column name, keeping duplicates; missing columns are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -4,15 +4,15 @@ A flight of file period P has weather at an end when the staged weather feed of
 the end's airport at the flight's scheduled hour, inside month P.  The weather side is
 reduced to in-month rows, unique per (feed, airport, hour), so the left joins never
 multiply flights.  Missing values are then taken from peer flights of the same period,
-state and hour: the donor table is aggregated first (partial aggregation, one row per
-period, state and hour), so a hot state or hub never piles up in one window partition.
+state and scheduled clock hour: a window over that group, whose size is bounded by one
+state's traffic in one hour however large the data grows, so the flights are read once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import floor_hour
@@ -105,24 +105,23 @@ def peer_fill(df: DataFrame, end: End, columns: list[str],
     The peer is a row of the same file period, the same state of that end and the same
     scheduled hour of that end that holds a value; among those the lowest airport code
     donates.  Each column is filled on its own.
+
+    The peer group is one state's flights in one clock hour of one month, so its size is
+    bounded by traffic in an hour, not by the data volume; a window over it reads the
+    flights once (an aggregate joined back would scan and join them a second time).
     """
     keys = ["file_period", end.state, _hour_key(end)]
-    names = [f"{end.prefix}{c}" for c in columns]
+    group = Window.partitionBy(*keys)
     airport = F.col(end.airport)
-    donors = (df.select(*keys, end.airport, *names)
-              .groupBy(*keys)
-              .agg(*[F.min_by(F.col(n), F.when(F.col(n).isNotNull(), airport)).alias(f"_peer_{n}")
-                     for n in names]))
-    joined = df.join(donors, keys, "left")
+    fill = {f"{end.prefix}{c}": c for c in columns}
     out: list[Column] = []
-    fill = dict(zip(names, columns))
     for c in df.columns:
         if c in fill:
-            out.append(F.coalesce(F.col(c), F.col(f"_peer_{c}"),
-                                  F.lit(defaults[fill[c]])).alias(c))
+            peer = F.min_by(F.col(c), F.when(F.col(c).isNotNull(), airport)).over(group)
+            out.append(F.coalesce(F.col(c), peer, F.lit(defaults[fill[c]])).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return df.select(*out)
 
 
 # The 46 columns of the reporting table and their types.

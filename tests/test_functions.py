@@ -54,3 +54,9 @@ def test_forecast_condition_crosswalk(spark):
     df = spark.createDataFrame([(800,), (804,), (531,), (999,)], "i long")
     got = [r[0] for r in df.select(forecast_condition_of(F.col("i"))).collect()]
     assert got == ["Clear", "Overcast", "Heavy Rain Shower", None]
+
+
+def test_holiday_expression_matches_calendar(spark):
+    df = spark.sql("SELECT explode(sequence(DATE'1999-06-01', DATE'2030-06-30', INTERVAL 1 DAY)) AS d")
+    got = {r.d for r in df.filter(is_holiday(F.col("d"))).collect()}
+    assert got == set(federal_holidays())
