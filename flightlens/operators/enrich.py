@@ -54,16 +54,19 @@ def attach_end(flights: DataFrame, weather: DataFrame, end: End, columns: list[s
     """Left-join one end's weather columns, prefixed with the end name, plus a hit flag.
 
     ``weather`` must be unique on (feed_period, Airport, Timestamp) and hold in-month
-    rows only; a null hour never matches.
+    rows only; a null hour never matches.  Both ends join the same weather frame under
+    an alias, so Spark builds (and broadcasts or shuffles) the weather side only once.
     """
-    side = weather.select(
-        F.col("feed_period").alias("_w_period"), F.col("Airport").alias("_w_airport"),
-        F.col("Timestamp").alias("_w_hour"), F.lit(True).alias(f"_{end.prefix}_hit"),
-        *[F.col(c).alias(f"{end.prefix}{c}") for c in columns])
-    cond = ((F.col("file_period") == F.col("_w_period"))
-            & (F.col(end.airport) == F.col("_w_airport"))
-            & (F.col(_hour_key(end)) == F.col("_w_hour")))
-    return flights.join(side, cond, "left").drop("_w_period", "_w_airport", "_w_hour")
+    w = weather.alias(end.prefix)
+    q = end.prefix
+    cond = ((flights["file_period"] == F.col(f"{q}.feed_period"))
+            & (flights[end.airport] == F.col(f"{q}.Airport"))
+            & (flights[_hour_key(end)] == F.col(f"{q}.Timestamp")))
+    joined = flights.join(w, cond, "left")
+    return joined.select(
+        *[flights[c] for c in flights.columns],
+        F.col(f"{q}.Timestamp").isNotNull().alias(f"_{q}_hit"),
+        *[F.col(f"{q}.{c}").alias(f"{q}{c}") for c in columns])
 
 
 def match_weather(staged: DataFrame, staged_weather: DataFrame, columns: list[str],
@@ -73,11 +76,12 @@ def match_weather(staged: DataFrame, staged_weather: DataFrame, columns: list[st
     Keeps every staged row; ``weather`` defaults to the in-month staged weather rows.
     """
     side = weather if weather is not None else month_rows(staged_weather)
+    side = side.select("feed_period", "Airport", "Timestamp", *columns)
     df = with_hour_keys(staged)
     for e in ENDS:
         df = attach_end(df, side, e, columns)
     return df.select(
-        "*", *[F.col(f"_{e.prefix}_hit").isNotNull().alias(f"Has{e.prefix}Weather") for e in ENDS]
+        "*", *[F.col(f"_{e.prefix}_hit").alias(f"Has{e.prefix}Weather") for e in ENDS]
     ).drop(*[f"_{e.prefix}_hit" for e in ENDS])
 
 
@@ -98,13 +102,16 @@ def weather_coverage_report(staged: DataFrame, staged_weather: DataFrame) -> Dat
                  F.count_if(~dep & ~arr).alias("dropped")))
 
 
-def peer_fill(df: DataFrame, end: End, columns: list[str],
-              defaults: dict[str, object]) -> DataFrame:
+def peer_fill(df: DataFrame, end: End, columns: list[str], defaults: dict[str, object],
+              blocks: list[list[str]] | None = None) -> DataFrame:
     """Fill each null of an end's columns from a peer flight, then from a default.
 
     The peer is a row of the same file period, the same state of that end and the same
     scheduled hour of that end that holds a value; among those the lowest airport code
-    donates.  Each column is filled on its own.
+    donates.  ``blocks`` groups columns that are null together (all of an unmatched end,
+    or condition and flag of an unknown code): each block is taken from one donor with
+    one ``min_by`` over a struct, which gives the same values as filling column by column
+    and keeps the plan small.  Without ``blocks`` every column is its own block.
 
     The peer group is one state's flights in one clock hour of one month, so its size is
     bounded by traffic in an hour, not by the data volume; a window over it reads the
@@ -113,15 +120,26 @@ def peer_fill(df: DataFrame, end: End, columns: list[str],
     keys = ["file_period", end.state, _hour_key(end)]
     group = Window.partitionBy(*keys)
     airport = F.col(end.airport)
-    fill = {f"{end.prefix}{c}": c for c in columns}
+    blocks = blocks if blocks is not None else [[c] for c in columns]
+    names = {f"{end.prefix}{c}": c for c in columns}
+    donors = []
+    for i, block in enumerate(blocks):
+        cols = [f"{end.prefix}{c}" for c in block]
+        present = F.lit(True)
+        for c in cols:
+            present = present & F.col(c).isNotNull()
+        donor = F.min_by(F.struct(*[F.col(c) for c in cols]), F.when(present, airport)).over(group)
+        donors.append(donor.alias(f"_donor{i}"))
+    with_donors = df.select("*", *donors)
+    block_of = {f"{end.prefix}{c}": i for i, block in enumerate(blocks) for c in block}
     out: list[Column] = []
     for c in df.columns:
-        if c in fill:
-            peer = F.min_by(F.col(c), F.when(F.col(c).isNotNull(), airport)).over(group)
-            out.append(F.coalesce(F.col(c), peer, F.lit(defaults[fill[c]])).alias(c))
+        if c in names:
+            peer = F.col(f"_donor{block_of[c]}")[c]
+            out.append(F.coalesce(F.col(c), peer, F.lit(defaults[names[c]])).alias(c))
         else:
             out.append(F.col(c))
-    return df.select(*out)
+    return with_donors.select(*out)
 
 
 # The 46 columns of the reporting table and their types.
@@ -153,13 +171,25 @@ CAUSE_COLUMNS = ["CarrierDelayMinutes", "WeatherDelayMinutes", "NASDelayMinutes"
 DASHBOARD_WEATHER = MEASURES + ["WeatherCondition", "ExtremeWeather"]
 
 
+def _null_blocks(columns: list[str]) -> list[list[str]]:
+    """Columns null together in matched rows: the decoded pair, and everything else.
+
+    Staged weather has no null measure or code and shifts past an edge take defaults,
+    so an end's values are all null exactly when the end found no weather hour; the
+    condition and flag are also null for an unknown code.
+    """
+    decoded = [c for c in columns if c in ("WeatherCondition", "ExtremeWeather")]
+    rest = [c for c in columns if c not in decoded]
+    return [b for b in (rest, decoded) if b]
+
+
 def matched_with_current_weather(staged: DataFrame, staged_weather: DataFrame,
                                  columns: list[str] = DASHBOARD_WEATHER) -> DataFrame:
     """Weather-matched flights with peer-filled current weather at both ends."""
     m = match_weather(staged, staged_weather, columns)
     m = m.filter(F.col("HasDepartureWeather") | F.col("HasArrivalWeather"))
     for e in ENDS:
-        m = peer_fill(m, e, columns, FILL_DEFAULTS)
+        m = peer_fill(m, e, columns, FILL_DEFAULTS, _null_blocks(columns))
     return m
 
 
@@ -208,7 +238,7 @@ def enrich_flights(staged: DataFrame, staged_weather: DataFrame, n_shifts: int =
     for c in shift_cols:
         defaults[c] = FILL_DEFAULTS[next(mm for mm in MEASURES if c.startswith(mm))]
     for e in ENDS:
-        m = peer_fill(m, e, columns, defaults)
+        m = peer_fill(m, e, columns, defaults, _null_blocks(columns))
     ordered = [f"{e.prefix}{c}" for c in columns for e in ENDS]
     return m.select(*STAGED_FLIGHT_COLUMNS, *ordered)
 

@@ -85,9 +85,10 @@ def stage_flights(raw: DataFrame, airlines: DataFrame,
     flag and the four wall-clock timestamps are added; arrivals keep the flight date.
     All filters sit below the broadcast join, so they reach the Parquet scan.
     """
-    kept = raw.filter(F.col("IATA_CODE_Reporting_Airline").isin(carriers))
+    keep = F.col("IATA_CODE_Reporting_Airline").isin(carriers)
     for c in required:
-        kept = kept.filter(F.col(c).isNotNull())
+        keep = keep & F.col(c).isNotNull()
+    kept = raw.filter(keep)
     joined = kept.join(F.broadcast(accepted_airlines(airlines, carriers)),
                        F.col("IATA_CODE_Reporting_Airline") == F.col("_code"), "inner")
     cols: dict[str, Column] = {}
