@@ -97,3 +97,9 @@ def extreme_features(shifted: DataFrame, optimum: float = 10.0) -> DataFrame:
         F.greatest(*[F.abs(c - F.lit(optimum)) for c in five("Temperature")]).alias("TemperatureMaxDeviation"),
         F.greatest(*five("Precipitation")).alias("PrecipitationMax"),
         F.greatest(*five("WindSpeed")).alias("WindSpeedMax"))
+
+
+def select_measures(df: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Columns whose name contains one of the measure names, in table order, plus ``keep``."""
+    picked = [c for c in df.columns if any(n in c for n in names)]
+    return df.select(*(keep or []), *[c for c in picked if c not in (keep or [])])

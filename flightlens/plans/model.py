@@ -86,20 +86,28 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return fitted.transform(rows).select(*dataset.IDENTITY_COLUMNS, "features", dataset.LABEL, "split")
 
 
-def _fit(spark: SparkSession, root: str):
+def fit_on_train(spark: SparkSession, root: str):
     rows = training_rows(spark, root)
     model = train.fit_classifier(rows.filter(F.col("split") == "train"))
     return rows, model
 
 
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on the train split; metrics on train and validation; the model is saved."""
-    rows, model = _fit(spark, root)
+    """Fit on the train split; metrics on train and validation.
+
+    The fitted pipeline is saved with the target-encoding table and the input schema, and
+    the trial's parameters and metrics are written beside it.
+    """
+    rows, model = fit_on_train(spark, root)
     path = scratch_path(spark, "delay-model")
     enc = features.target_encoding_fit(rows.filter(F.col("split") == "train"))
     train.save_model(model, path, enc, rows.schema)
-    return (train.evaluate(model, rows.filter(F.col("split") == "train"), "train")
-            .unionByName(train.evaluate(model, rows.filter(F.col("split") == "val"), "val")))
+    result = (train.evaluate(model, rows.filter(F.col("split") == "train"), "train")
+              .unionByName(train.evaluate(model, rows.filter(F.col("split") == "val"), "val")))
+    params = {**train.DEFAULT_PARAMS}
+    trial = result.select(F.lit(0).alias("trial"), *[F.lit(v).alias(k) for k, v in params.items()], "*")
+    trial.write.mode("overwrite").parquet(f"{path}/trials")
+    return spark.read.parquet(f"{path}/trials").select(*result.columns)
 
 
 def tune_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +116,7 @@ def tune_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_flights(spark: SparkSession, root: str) -> DataFrame:
-    rows, model = _fit(spark, root)
+    rows, model = fit_on_train(spark, root)
     scored = train.score(model, rows.filter(F.col("split") == "test"))
     return scored.select(*dataset.IDENTITY_COLUMNS, F.col(dataset.LABEL).cast("int").alias("label"),
                          "probability", "prediction")

@@ -13,14 +13,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for lineage cuts and job scratch tables.
 
     Uses the checkpoint folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    already set on the context).  Only when neither is set, as in a local test session,
-    a fresh local folder is created and registered as the checkpoint folder.
+    already set on the context).  Only when neither is set and the session runs in local
+    mode, as in a test, a fresh local folder is created and registered; on a cluster an
+    unset folder is an error, because executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             current = tempfile.mkdtemp(prefix="flightlens-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -56,8 +56,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def export_values(df: DataFrame, value_col: str, order_col: str, path: str) -> None:
-    """Write one value per line, in ``order_col`` order (range-partitioned, then sorted)."""
-    df.orderBy(order_col).select(F.col(value_col).cast("string")).write.mode("overwrite").text(path)
+    """Write one value per line, in ``order_col`` order, as a single text file.
+
+    Meant for lookup lists (airlines, airports), whose size is bounded by the dimension,
+    not by the flights; the sorted partitions are concatenated in order into one file.
+    """
+    (df.orderBy(order_col).select(F.col(value_col).cast("string")).coalesce(1)
+     .write.mode("overwrite").text(path))
 
 
 def read_values(spark: SparkSession, path: str) -> DataFrame:

@@ -93,3 +93,14 @@ def station_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def airline_lookup(spark: SparkSession, root: str) -> DataFrame:
     return bind_by_name(read_table(spark, root, "airline_lookup"), AIRLINE_LOOKUP_TYPES)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every period of a partitioned table, with partition discovery (e.g. ``file_period=...``)."""
+    return spark.read.option("mergeSchema", "false").parquet(path)
+
+
+def register_views(spark: SparkSession, root: str, names: list[str]) -> None:
+    """Expose raw tables as temporary SQL views under their own names."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)

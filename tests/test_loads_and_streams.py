@@ -110,3 +110,21 @@ def test_streamed_month_totals_and_weather(spark, sf0001, tmp_path):
     jobs.stage_weather_stream(spark, str(src / "even"), landing, out, ck).awaitTermination()
     streamed = spark.read.parquet(out).select(*staging.STAGED_WEATHER_COLUMNS)
     assert same(streamed, inputs.staged_weather(spark, sf0001))
+
+
+def test_csv_binds_by_header_name(spark, sf0001, tmp_path):
+    raw = tables.flight_records(spark, sf0001)
+    shuffled = list(reversed(raw.columns)) + ["ExtraColumn"]
+    raw.withColumn("ExtraColumn", F.lit("x")).select(*shuffled).write.option("header", True).csv(str(tmp_path / "csv"))
+    back = tables.read_csv(spark, str(tmp_path / "csv"), FLIGHT_RECORD_TYPES)
+    assert back.columns == [n for n, _ in FLIGHT_RECORD_TYPES]
+    assert same(back, raw)
+
+
+def test_exports_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([("b", "X", 2), ("a", "Y", 1)], "k string, v string, p int")
+    sinks.export_values(df, "k", "p", str(tmp_path / "vals"))
+    assert [r.value for r in sinks.read_values(spark, str(tmp_path / "vals")).collect()] == ["a", "b"]
+    sinks.export_map(df, "k", "v", str(tmp_path / "map"))
+    assert sorted(map(tuple, sinks.read_map(spark, str(tmp_path / "map"), "k", "v").collect())) == [
+        ("a", "Y"), ("b", "X")]

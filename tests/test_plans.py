@@ -6,13 +6,18 @@ from flightlens.plans import inputs, reporting
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
 
 
 def test_staging_pushes_filters_and_broadcasts_airlines(spark, sf001):
     plan = plan_text(inputs.staged_flights(spark, sf001))
-    assert "PushedFilters: [In(IATA_CODE_Reporting_Airline" in plan or "IATA_CODE_Reporting_Airline IN" in plan \
-        or "In(IATA_CODE_Reporting_Airline" in plan
+    assert "In(IATA_CODE_Reporting_Airline" in plan
     assert "IsNotNull(DepTime)" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
