@@ -116,9 +116,13 @@ def peer_fill(df: DataFrame, end: End, columns: list[str], defaults: dict[str, o
     The peer group is one state's flights in one clock hour of one month, so its size is
     bounded by traffic in an hour, not by the data volume; a window over it reads the
     flights once (an aggregate joined back would scan and join them a second time).
+    Flights without a scheduled hour never match weather, so none of them can donate;
+    they are spread over salted groups instead of piling into one.
     """
-    keys = ["file_period", end.state, _hour_key(end)]
-    group = Window.partitionBy(*keys)
+    hour = F.col(_hour_key(end))
+    salt = F.when(hour.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1024))
+                  ).otherwise(F.lit(0))
+    group = Window.partitionBy(F.col("file_period"), F.col(end.state), hour, salt)
     airport = F.col(end.airport)
     blocks = blocks if blocks is not None else [[c] for c in columns]
     names = {f"{end.prefix}{c}": c for c in columns}

@@ -127,11 +127,17 @@ def append_dashboard_period(spark: SparkSession, root: str, path: str, period: i
 
 
 def load_cursor(spark: SparkSession, root: str, path: str) -> int:
-    """The month to load next: after the table's latest flight month, or the first raw month."""
-    latest = read_dashboard(spark, path).agg(F.max("FlightDate").alias("d")).first()["d"]
-    if latest is not None:
-        nxt = reports.next_period(read_dashboard(spark, path)).first()
-        return int(nxt["Year"]) * 100 + int(nxt["Month"])
+    """The month to load next: after the table's latest flight month, or the first raw month.
+
+    Only the newest month partition is read: its folder is found from the partition
+    names, and the latest flight date inside it decides the cursor.
+    """
+    newest = sinks.latest_partition(spark, path, PARTITION)
+    if newest is not None:
+        month = spark.read.parquet(path).filter(F.col(PARTITION) == newest)
+        nxt = reports.next_period(month).first()
+        if nxt is not None:
+            return int(nxt["Year"]) * 100 + int(nxt["Month"])
     first = tables.flight_records(spark, root).agg(F.min("file_period").alias("p")).first()["p"]
     if first is None:
         raise RefusedLoad("no raw flight records to load")

@@ -39,17 +39,42 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
     """Write partitioned by ``partition_col`` with rows clustered by ``cluster_cols``.
 
     Range partitioning on (partition, cluster columns) gives each task a contiguous slice,
-    so files are sorted by the cluster columns (tight Parquet min/max statistics) and no
-    single task receives a whole month, however large.
+    so files are sorted by the cluster columns (tight Parquet min/max statistics).  A row
+    hash ends the range key, so even one cluster value holding a large share of the rows
+    is cut into several tasks.
     """
     keys = [partition_col, *cluster_cols]
-    out = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    out = (df.repartitionByRange(*[F.col(c) for c in keys], tiebreak)
+           .sortWithinPartitions(*keys))
     writer = out.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_col).parquet(path)
 
 
+def latest_partition(spark: SparkSession, path: str, column: str) -> int | None:
+    """Largest integer value of a partition column, from the folder names alone."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    best = None
+    prefix = f"{column}="
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                value = int(name[len(prefix):])
+            except ValueError:
+                continue
+            if fs.listStatus(status.getPath()) and (best is None or value > best):
+                best = value
+    return best
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a small result as CSV with a header."""
     df.write.mode("overwrite").option("header", True).csv(path)

@@ -115,7 +115,9 @@ def test_streamed_month_totals_and_weather(spark, sf0001, tmp_path):
 def test_csv_binds_by_header_name(spark, sf0001, tmp_path):
     raw = tables.flight_records(spark, sf0001)
     shuffled = list(reversed(raw.columns)) + ["ExtraColumn"]
-    raw.withColumn("ExtraColumn", F.lit("x")).select(*shuffled).write.option("header", True).csv(str(tmp_path / "csv"))
+    (raw.withColumn("ExtraColumn", F.lit("x")).select(*shuffled).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(str(tmp_path / "csv")))
     back = tables.read_csv(spark, str(tmp_path / "csv"), FLIGHT_RECORD_TYPES)
     assert back.columns == [n for n, _ in FLIGHT_RECORD_TYPES]
     assert same(back, raw)
