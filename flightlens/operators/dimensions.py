@@ -75,7 +75,7 @@ def _cell(x, size: float):
 
 
 def nearest_stations(airports: DataFrame, stations: DataFrame, k: int = 5,
-                     first_cell: float = 0.02, max_levels: int = 9) -> DataFrame:
+                     first_cell: float = 0.05, max_levels: int = 8) -> DataFrame:
     """The k stations nearest to each airport by great-circle distance; ties by station id.
 
     Exact k-nearest search without pairing every airport with every station.  Points are
@@ -131,9 +131,8 @@ def nearest_stations(airports: DataFrame, stations: DataFrame, k: int = 5,
             ok = stats.filter((F.col("n") >= k) & (F.col("kth") < F.lit(size))).select("IATA_code")
             done = ranked.join(ok, "IATA_code", "left_semi")
             pending = pending.join(ok, "IATA_code", "left_anti")
-        part = (done.select("IATA_code", F.col("rank").cast("int").alias("rank"), "station_id",
-                            "distance_km")
-                .checkpoint(eager=True))
+        part = done.select("IATA_code", F.col("rank").cast("int").alias("rank"), "station_id",
+                           "distance_km")
         resolved = part if resolved is None else resolved.unionByName(part)
         if last_level:
             break
