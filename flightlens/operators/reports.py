@@ -198,3 +198,21 @@ def next_period(flights: DataFrame) -> DataFrame:
     latest = flights.agg(F.max("FlightDate").alias("d")).filter(F.col("d").isNotNull())
     nxt = F.add_months(F.trunc(F.col("d"), "month"), 1)
     return latest.select(F.year(nxt).cast("int").alias("Year"), F.month(nxt).cast("int").alias("Month"))
+
+
+def route_weather_delays(dashboard: DataFrame) -> DataFrame:
+    """Delay measures per directed route, split by extreme weather at either end."""
+    extreme = ((F.col("DepartureExtremeWeather") == 1) | (F.col("ArrivalExtremeWeather") == 1))
+    return (dashboard.groupBy("OriginAirport", "DestinationAirport", extreme.alias("extreme_weather"))
+            .agg(*delay_measures()))
+
+
+def airport_month_weather(month_weather: DataFrame) -> DataFrame:
+    """Per airport and month of staged weather: mean temperature, total precipitation,
+    hours and the share of hours with extreme weather (unknown codes count as not extreme)."""
+    hours = F.count("*")
+    return (month_weather.groupBy("feed_period", "Airport")
+            .agg(hours.alias("hours"), F.avg("Temperature").alias("avg_temperature"),
+                 F.sum("Precipitation").alias("total_precipitation"),
+                 (F.count_if(F.coalesce(F.col("ExtremeWeather"), F.lit(False))) / hours)
+                 .alias("extreme_share")))

@@ -113,3 +113,14 @@ def dashboard_contract_check(spark: SparkSession, root: str) -> DataFrame:
     from flightlens.operators import quality
     return quality.contract_check(inputs.dashboard(spark, root), enrich.DASHBOARD_SCHEMA,
                                   enrich.CAUSE_COLUMNS)
+
+
+def route_weather_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Delay rate per directed route with and without extreme weather at either end."""
+    return reports.route_weather_delays(inputs.dashboard(spark, root))
+
+
+def airport_month_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly weather summary per airport from the in-month staged weather."""
+    from flightlens.operators import timeseries
+    return reports.airport_month_weather(timeseries.month_rows(inputs.staged_weather(spark, root)))

@@ -184,3 +184,21 @@ def test_delay_percentiles_rank_error(spark, sf001):
             # With ties a value covers the ranks count(< v) + 1 .. count(<= v).
             below, upto = (vals < v).sum(), (vals <= v).sum()
             assert below - 0.01 * n <= q * n <= upto + 0.01 * n
+
+
+def test_route_weather_and_month_weather_reports(spark, sf0001):
+    from flightlens.plans import inputs, reporting
+    dash = inputs.dashboard(spark, sf0001)
+    split = reporting.route_weather_delays(spark, sf0001)
+    assert split.agg(F.sum("flights")).first()[0] == dash.count()
+    by_route = {(r.OriginAirport, r.DestinationAirport): r["count"]
+                for r in dash.groupBy("OriginAirport", "DestinationAirport").count().collect()}
+    summed = {}
+    for r in split.collect():
+        key = (r.OriginAirport, r.DestinationAirport)
+        summed[key] = summed.get(key, 0) + r.flights
+    assert summed == by_route
+    mw = reporting.airport_month_weather(spark, sf0001).collect()
+    month = timeseries.month_rows(inputs.staged_weather(spark, sf0001))
+    assert sum(r.hours for r in mw) == month.count()
+    assert all(0.0 <= r.extreme_share <= 1.0 for r in mw)
