@@ -84,6 +84,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    A month read from a few large files can arrive in a handful of splits, which would
+    leave the wide per-flight work to a handful of tasks.  Large inputs already come in
+    many splits and are left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def match_weather(staged: DataFrame, staged_weather: DataFrame, columns: list[str],
                   weather: DataFrame | None = None,
                   broadcast_rows: int | None = BROADCAST_WEATHER_ROWS) -> DataFrame:
@@ -98,7 +111,7 @@ def match_weather(staged: DataFrame, staged_weather: DataFrame, columns: list[st
     side = side.select("feed_period", "Airport", "Timestamp", *columns)
     if broadcast_rows is not None:
         side = bounded_broadcast(side, broadcast_rows)
-    df = with_hour_keys(staged)
+    df = with_hour_keys(spread_if_narrow(staged))
     for e in ENDS:
         df = attach_end(df, side, e, columns)
     return df.select(
