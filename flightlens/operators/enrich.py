@@ -63,10 +63,10 @@ def attach_end(flights: DataFrame, weather: DataFrame, end: End, columns: list[s
             & (flights[end.airport] == F.col(f"{q}.Airport"))
             & (flights[_hour_key(end)] == F.col(f"{q}.Timestamp")))
     joined = flights.join(w, cond, "left")
-    return joined.select(
-        *[flights[c] for c in flights.columns],
-        F.col(f"{q}.Timestamp").isNotNull().alias(f"_{q}_hit"),
-        *[F.col(f"{q}.{c}").alias(f"{q}{c}") for c in columns])
+    return joined.selectExpr(
+        *[f"`{c}`" for c in flights.columns],
+        f"`{q}`.`Timestamp` IS NOT NULL AS `_{q}_hit`",
+        *[f"`{q}`.`{c}` AS `{q}{c}`" for c in columns])
 
 
 # Largest weather side (rows) broadcast to the flight joins; one month of hourly weather
@@ -153,31 +153,36 @@ def peer_fill(df: DataFrame, end: End, columns: list[str], defaults: dict[str, o
     Flights without a scheduled hour never match weather, so none of them can donate;
     they are spread over salted groups instead of piling into one.
     """
-    hour = F.col(_hour_key(end))
-    salt = F.when(hour.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1024))
-                  ).otherwise(F.lit(0))
-    group = Window.partitionBy(F.col("file_period"), F.col(end.state), hour, salt)
-    airport = F.col(end.airport)
+    hour = f"`{_hour_key(end)}`"
+    every = ", ".join(f"`{c}`" for c in df.columns)
+    group = (f"PARTITION BY `file_period`, `{end.state}`, {hour}, "
+             f"CASE WHEN {hour} IS NULL THEN pmod(xxhash64({every}), 1024) ELSE 0 END")
     blocks = blocks if blocks is not None else [[c] for c in columns]
     names = {f"{end.prefix}{c}": c for c in columns}
     donors = []
     for i, block in enumerate(blocks):
         cols = [f"{end.prefix}{c}" for c in block]
-        present = F.lit(True)
-        for c in cols:
-            present = present & F.col(c).isNotNull()
-        donor = F.min_by(F.struct(*[F.col(c) for c in cols]), F.when(present, airport)).over(group)
-        donors.append(donor.alias(f"_donor{i}"))
-    with_donors = df.select("*", *donors)
+        present = " AND ".join(f"`{c}` IS NOT NULL" for c in cols)
+        fields = ", ".join(f"'{c}', `{c}`" for c in cols)
+        donors.append(f"min_by(named_struct({fields}), CASE WHEN {present} THEN `{end.airport}` END) "
+                      f"OVER ({group}) AS `_donor{i}`")
+    with_donors = df.selectExpr("*", *donors)
     block_of = {f"{end.prefix}{c}": i for i, block in enumerate(blocks) for c in block}
-    out: list[Column] = []
+    out = []
     for c in df.columns:
         if c in names:
-            peer = F.col(f"_donor{block_of[c]}")[c]
-            out.append(F.coalesce(F.col(c), peer, F.lit(defaults[names[c]])).alias(c))
+            out.append(f"coalesce(`{c}`, `_donor{block_of[c]}`.`{c}`, {_sql_literal(defaults[names[c]])}) AS `{c}`")
         else:
-            out.append(F.col(c))
-    return with_donors.select(*out)
+            out.append(f"`{c}`")
+    return with_donors.selectExpr(*out)
+
+
+def _sql_literal(value: object) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return f"CAST({float(value)!r} AS DOUBLE)"
+    return "'" + str(value).replace("'", "''") + "'"
 
 
 # The 46 columns of the reporting table and their types.
@@ -233,23 +238,15 @@ def matched_with_current_weather(staged: DataFrame, staged_weather: DataFrame,
 
 def dashboard_projection(filled: DataFrame) -> DataFrame:
     """Report-friendly types and derived columns of the 46-column dashboard table."""
-    def b(c):
-        return F.col(c).cast("bigint")
-    cols: dict[str, Column] = {n: F.col(n) for n in DASHBOARD_COLUMNS if n in filled.columns}
-    for n in ("Year", "Quarter", "Month", "DayOfMonth"):
-        cols[n] = b(n)
-    cols["DayOfWeek"] = F.when(F.col("DayOfWeek") == 7, 0).otherwise(F.col("DayOfWeek")).cast("bigint")
-    for n in ("Holiday", "DepartureDelayed", "Cancelled", "DepartureExtremeWeather",
-              "ArrivalExtremeWeather"):
-        cols[n] = b(n)
-    cols["ScheduledDepartureHour"] = F.coalesce(
-        F.hour("ScheduledDepartureTimestamp"), F.lit(0)).cast("bigint")
-    cols["TotalTaxiTime"] = F.col("TaxiInTime") + F.col("TaxiOutTime")
+    expr = {n: f"`{n}`" for n, _ in DASHBOARD_SCHEMA}
+    expr["DayOfWeek"] = "CASE WHEN `DayOfWeek` = 7 THEN 0 ELSE `DayOfWeek` END"
+    expr["ScheduledDepartureHour"] = "coalesce(hour(`ScheduledDepartureTimestamp`), 0)"
+    expr["TotalTaxiTime"] = "`TaxiInTime` + `TaxiOutTime`"
     for e in ENDS:
         for m in MEASURES:
-            cols[f"{e.prefix}{m}"] = F.round(F.col(f"{e.prefix}{m}"), 0)
-    cols["WeatherDelayed"] = (F.coalesce(F.col("WeatherDelayMinutes"), F.lit(0.0)) > 0).cast("bigint")
-    return filled.select(*[cols[n].cast(t).alias(n) for n, t in DASHBOARD_SCHEMA])
+            expr[f"{e.prefix}{m}"] = f"round(`{e.prefix}{m}`, 0)"
+    expr["WeatherDelayed"] = "coalesce(`WeatherDelayMinutes`, 0.0) > 0"
+    return filled.selectExpr(*[f"CAST({expr[n]} AS {t}) AS `{n}`" for n, t in DASHBOARD_SCHEMA])
 
 
 def build_dashboard(staged: DataFrame, staged_weather: DataFrame) -> DataFrame:

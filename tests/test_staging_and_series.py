@@ -202,3 +202,21 @@ def test_route_weather_and_month_weather_reports(spark, sf0001):
     month = timeseries.month_rows(inputs.staged_weather(spark, sf0001))
     assert sum(r.hours for r in mw) == month.count()
     assert all(0.0 <= r.extreme_share <= 1.0 for r in mw)
+
+
+def test_enriched_current_weather_agrees_with_dashboard(spark, sf001):
+    from flightlens.plans import inputs, reporting
+    enriched = reporting.enrich_flights(spark, sf001)
+    dash = inputs.dashboard(spark, sf001)
+    keys = ["FlightDate", "AirlineName", "OriginAirport", "DestinationAirport", "DepartureDelayMinutes",
+            "TaxiOutTime", "DepartureWeatherCondition", "ArrivalWeatherCondition"]
+    rounded = [F.round(F.col(c), 0).alias(c) for c in
+               ("DepartureTemperature", "DeparturePressure", "ArrivalHumidity", "ArrivalWindSpeed")]
+    a = enriched.select(*keys, *rounded, F.col("DepartureExtremeWeather").cast("bigint").alias("x"))
+    b = dash.select(*keys, *[F.col(c) for c in ("DepartureTemperature", "DeparturePressure",
+                                                   "ArrivalHumidity", "ArrivalWindSpeed")],
+                    F.col("DepartureExtremeWeather").alias("x"))
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert len(enriched.columns) == 105
+    for c in ("DepartureTemperatureLag2", "ArrivalPressureLead1", "DepartureWeatherCode"):
+        assert enriched.filter(F.col(c).isNull()).isEmpty()
