@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.calendar import is_holiday
-from flightlens.functions.clock import hhmm_to_timestamp, in_period, period_of
+from flightlens.functions.calendar import holiday_sql
+from flightlens.functions.clock import hhmm_timestamp_sql, period_of
 from flightlens.functions.weather_codes import condition_of, extreme_of
 from flightlens.sources.tables import FLIGHT_RECORD_TYPES
 
@@ -91,19 +91,17 @@ def stage_flights(raw: DataFrame, airlines: DataFrame,
     kept = raw.filter(keep)
     joined = kept.join(F.broadcast(accepted_airlines(airlines, carriers)),
                        F.col("IATA_CODE_Reporting_Airline") == F.col("_code"), "inner")
-    cols: dict[str, Column] = {}
+    cols: dict[str, str] = {}
     for rawname, staged in FLIGHT_RENAMES + CAUSE_RENAMES:
-        c = F.col(rawname)
-        cols[staged] = (c != 0) if staged in FLAG_COLUMNS else c
-    cols["AirlineName"] = F.col("AirlineName")
-    date = F.col("FlightDate")
-    cols["Holiday"] = is_holiday(date)
-    cols["ScheduledDepartureTimestamp"] = hhmm_to_timestamp(date, F.col("CRSDepTime"))
-    cols["ActualDepartureTimestamp"] = hhmm_to_timestamp(date, F.col("DepTime"))
-    cols["ScheduledArrivalTimestamp"] = hhmm_to_timestamp(date, F.col("CRSArrTime"))
-    cols["ActualArrivalTimestamp"] = hhmm_to_timestamp(date, F.col("ArrTime"))
-    cols["file_period"] = F.col("file_period")
-    return joined.select(*[cols[n].alias(n) for n in STAGED_FLIGHT_COLUMNS])
+        cols[staged] = f"`{rawname}` <> 0" if staged in FLAG_COLUMNS else f"`{rawname}`"
+    cols["AirlineName"] = "`AirlineName`"
+    cols["Holiday"] = holiday_sql("FlightDate")
+    cols["ScheduledDepartureTimestamp"] = hhmm_timestamp_sql("FlightDate", "CRSDepTime")
+    cols["ActualDepartureTimestamp"] = hhmm_timestamp_sql("FlightDate", "DepTime")
+    cols["ScheduledArrivalTimestamp"] = hhmm_timestamp_sql("FlightDate", "CRSArrTime")
+    cols["ActualArrivalTimestamp"] = hhmm_timestamp_sql("FlightDate", "ArrTime")
+    cols["file_period"] = "`file_period`"
+    return joined.selectExpr(*[f"{cols[n]} AS `{n}`" for n in STAGED_FLIGHT_COLUMNS])
 
 
 def _valid_clock(c: Column) -> Column:

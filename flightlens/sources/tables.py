@@ -7,7 +7,7 @@ columns reads the same, and a month never changes a column's type by inference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Raw on-time flight record columns and their declared types, in file order.
@@ -54,23 +54,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def bind_by_name(df: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
-    """Select the declared columns by name and cast each to its declared type.
+    """Select the declared columns by name (case-insensitive) and cast to the declared types.
 
     Text such as ``1.00`` is read through double before an integer type, because a direct
-    cast of that text to int fails.
+    cast of that text to int fails; text that is no number becomes null.  A declared
+    column missing from the input becomes a null column.
     """
+    actual = dict(df.dtypes)
     lower = {c.lower(): c for c in df.columns}
-    cols: list[Column] = []
+    exprs: list[str] = []
     for name, typ in types:
         src = lower.get(name.lower())
         if src is None:
-            cols.append(F.lit(None).cast(typ).alias(name))
-            continue
-        c = F.col(f"`{src}`")
-        if typ in ("int", "long", "bigint") and dict(df.dtypes)[src] == "string":
-            c = c.try_cast("double")
-        cols.append(c.try_cast(typ).alias(name) if dict(df.dtypes)[src] == "string" else c.cast(typ).alias(name))
-    return df.select(*cols)
+            exprs.append(f"CAST(NULL AS {typ}) AS `{name}`")
+        elif actual[src] == "string" and typ in ("int", "long", "bigint"):
+            exprs.append(f"TRY_CAST(TRY_CAST(`{src}` AS DOUBLE) AS {typ}) AS `{name}`")
+        elif actual[src] == "string" and typ != "string":
+            exprs.append(f"TRY_CAST(`{src}` AS {typ}) AS `{name}`")
+        elif actual[src] == typ or (typ == "long" and actual[src] == "bigint"):
+            exprs.append(f"`{src}` AS `{name}`")
+        else:
+            exprs.append(f"CAST(`{src}` AS {typ}) AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]]) -> DataFrame:
