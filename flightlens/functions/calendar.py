@@ -76,24 +76,3 @@ def is_holiday(date_col: Column, start: dt.date = dt.date(2000, 1, 1),
     in_range = (d >= F.lit(start)) & (d <= F.lit(end))
     return F.coalesce(in_range & (fixed | floating), F.lit(False))
 
-
-def holiday_sql(date_name: str, start: dt.date = dt.date(2000, 1, 1),
-                end: dt.date = dt.date(2030, 1, 1)) -> str:
-    """SQL text of :func:`is_holiday` for a named date column (for ``selectExpr``)."""
-    d = f"`{date_name}`"
-
-    def fixed(x: str) -> str:
-        return (f"((month({x}) = 1 AND day({x}) = 1) OR (month({x}) = 7 AND day({x}) = 4)"
-                f" OR (month({x}) = 11 AND day({x}) = 11) OR (month({x}) = 12 AND day({x}) = 25)"
-                f" OR (month({x}) = 6 AND day({x}) = 19 AND year({x}) >= 2021))")
-    dow = f"weekday({d})"
-    observed = (f"(({fixed(d)} AND {dow} < 5) OR ({dow} = 4 AND {fixed(f'date_add({d}, 1)')})"
-                f" OR ({dow} = 0 AND {fixed(f'date_sub({d}, 1)')}))")
-    floating = (f"(({dow} = 0 AND month({d}) = 1 AND day({d}) BETWEEN 15 AND 21)"
-                f" OR ({dow} = 0 AND month({d}) = 2 AND day({d}) BETWEEN 15 AND 21)"
-                f" OR ({dow} = 0 AND month({d}) = 5 AND day({d}) >= 25)"
-                f" OR ({dow} = 0 AND month({d}) = 9 AND day({d}) <= 7)"
-                f" OR ({dow} = 0 AND month({d}) = 10 AND day({d}) BETWEEN 8 AND 14)"
-                f" OR ({dow} = 3 AND month({d}) = 11 AND day({d}) BETWEEN 22 AND 28))")
-    return (f"coalesce({d} >= DATE'{start.isoformat()}' AND {d} <= DATE'{end.isoformat()}'"
-            f" AND ({observed} OR {floating}), false)")

@@ -49,10 +49,3 @@ def in_period(ts: Column, period: Column) -> Column:
 def add_months_to_period(period: Column, months: int) -> Column:
     return period_of(F.timestamp_add("MONTH", F.lit(months), period_start(period)))
 
-
-def hhmm_timestamp_sql(date_name: str, hhmm_name: str) -> str:
-    """SQL text of :func:`hhmm_to_timestamp` for named columns (for ``selectExpr``)."""
-    h = f"floor(`{hhmm_name}` / 100)"
-    m = f"(`{hhmm_name}` - {h} * 100)"
-    return (f"CASE WHEN {h} >= 0 AND {h} < 24 AND {m} < 60 THEN "
-            f"timestampadd(MINUTE, CAST({h} * 60 + {m} AS INT), CAST(`{date_name}` AS TIMESTAMP_NTZ)) END")

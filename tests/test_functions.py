@@ -61,12 +61,3 @@ def test_holiday_expression_matches_calendar(spark):
     got = {r.d for r in df.filter(is_holiday(F.col("d"))).collect()}
     assert got == set(federal_holidays())
 
-
-def test_sql_forms_match_column_forms(spark):
-    from flightlens.functions.calendar import holiday_sql
-    from flightlens.functions.clock import hhmm_timestamp_sql
-    df = spark.sql("SELECT d, t FROM (SELECT explode(sequence(DATE'2020-12-20', DATE'2022-01-10', INTERVAL 1 DAY)) AS d) "
-                   "LATERAL VIEW explode(array(-5, 0, 5, 59, 60, 130, 2359, 2400, 2460)) x AS t")
-    got = df.select((is_holiday(F.col("d")) == F.expr(holiday_sql("d"))).alias("a"),
-                    (hhmm_to_timestamp(F.col("d"), F.col("t")).eqNullSafe(F.expr(hhmm_timestamp_sql("d", "t")))).alias("b"))
-    assert got.filter(~F.col("a") | ~F.col("b")).isEmpty()
