@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import floor_hour
 from flightlens.operators.staging import MEASURES, STAGED_FLIGHT_COLUMNS, WEATHER_FILL
 from flightlens.operators.timeseries import (
-    month_rows, rolling_columns, rolling_stats, shift_feature_columns, shift_features)
+    month_rows, rolling_columns, rolling_exprs, shift_exprs, shift_feature_columns, shift_features)
 
 
 @dataclass(frozen=True)
@@ -286,9 +286,9 @@ def enrich_flights_wide(staged: DataFrame, staged_weather: DataFrame) -> DataFra
     """
     in_month = month_rows(staged_weather)
     keys = ["feed_period", "Airport", "Timestamp"]
-    shifted = shift_features(in_month, n=3, keep=[*keys, *CURRENT_COLUMNS])
-    rolled = rolling_stats(in_month, keep=keys)
-    wide = shifted.join(rolled, keys)
+    # Shifts and rolling frames share the (feed, airport) partitioning and the time order,
+    # so they are computed in one projection over one sort.
+    wide = in_month.select(*keys, *CURRENT_COLUMNS, *shift_exprs(3), *rolling_exprs())
     columns = CURRENT_COLUMNS + rolling_columns() + shift_feature_columns(3)
     m = match_weather(staged, staged_weather, columns, weather=wide)
     m = m.filter(F.col("HasDepartureWeather") | F.col("HasArrivalWeather"))

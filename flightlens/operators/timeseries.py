@@ -44,15 +44,21 @@ def shift_features(weather: DataFrame, n: int = 2, measures: list[str] = MEASURE
     inside the series stays null.  ``keep`` lists input columns to carry along (by
     default the series keys and the timestamp).
     """
-    w = _series_window()
     base = keep if keep is not None else SERIES_KEYS + ["Timestamp"]
-    out = [F.col(c) for c in base]
+    return weather.select(*[F.col(c) for c in base], *shift_exprs(n, measures, edge_defaults))
+
+
+def shift_exprs(n: int, measures: list[str] = MEASURES,
+                edge_defaults: dict[str, float] = EDGE_DEFAULTS) -> list:
+    """The shift columns of :func:`shift_features` as window expressions."""
+    w = _series_window()
+    out = []
     for m in measures:
         d = float(edge_defaults[m])
         for i in range(1, n + 1):
             out.append(F.lag(m, i, d).over(w).alias(f"{m}Lag{i}"))
             out.append(F.lead(m, i, d).over(w).alias(f"{m}Lead{i}"))
-    return weather.select(*out)
+    return out
 
 
 def shift_feature_columns(n: int, measures: list[str] = MEASURES) -> list[str]:
@@ -73,14 +79,16 @@ def rolling_stats(weather: DataFrame, radius: int = 3, keep: list[str] | None =
 
     The frame counts rows, not hours, and shrinks at the month's ends.
     """
+    base = keep if keep is not None else SERIES_KEYS + ["Timestamp"]
+    return weather.select(*[F.col(c) for c in base], *rolling_exprs(radius))
+
+
+def rolling_exprs(radius: int = 3) -> list:
+    """The columns of :func:`rolling_stats` as window expressions."""
     w = _series_window().rowsBetween(-radius, radius)
     fn = {"Mean7": F.avg, "Min7": F.min, "Max7": F.max, "Sum7": F.sum}
-    base = keep if keep is not None else SERIES_KEYS + ["Timestamp"]
-    out = [F.col(c) for c in base]
-    for kind, ms in ROLLING_STATS:
-        for m in ms:
-            out.append(fn[kind](m).over(w).cast("double").alias(f"{m}{kind}"))
-    return weather.select(*out)
+    return [fn[kind](m).over(w).cast("double").alias(f"{m}{kind}")
+            for kind, ms in ROLLING_STATS for m in ms]
 
 
 def rolling_columns() -> list[str]:

@@ -220,3 +220,19 @@ def test_enriched_current_weather_agrees_with_dashboard(spark, sf001):
     assert len(enriched.columns) == 105
     for c in ("DepartureTemperatureLag2", "ArrivalPressureLead1", "DepartureWeatherCode"):
         assert enriched.filter(F.col(c).isNull()).isEmpty()
+
+
+def test_wide_table_weather_equals_separate_features(spark, sf0001):
+    from flightlens.plans import inputs, reporting
+    wide = reporting.enrich_flights_wide(spark, sf0001)
+    assert len(wide.columns) == 39 + 2 * 60
+    month = timeseries.month_rows(inputs.staged_weather(spark, sf0001))
+    keys = ["feed_period", "Airport", "Timestamp"]
+    separate = timeseries.shift_features(month, n=3).join(timeseries.rolling_stats(month), keys)
+    dep = wide.filter(F.col("DepartureTemperature").isNotNull()).select(
+        F.col("file_period").alias("feed_period"), F.col("OriginAirport").alias("Airport"),
+        F.date_trunc("hour", "ScheduledDepartureTimestamp").cast("timestamp_ntz").alias("Timestamp"),
+        *[F.col(f"Departure{c}").alias(c) for c in separate.columns if c not in keys])
+    matched = dep.distinct()
+    assert matched.count() > 0
+    assert matched.exceptAll(separate).isEmpty()
