@@ -6,9 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.llm.decontamination import benchmark_matches
 from flightlens.llm.near_duplicates import near_duplicates
 from flightlens.llm.packing import pack_documents
+from flightlens.llm.secrets import secret_spans
+from flightlens.llm.sharding import curve_shards
 from flightlens.llm.token_counts import token_counts
+from flightlens.llm.toxicity import toxicity, train_severity
 from flightlens.sources.tables import read_table
 
 
@@ -30,3 +34,24 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in eight shards along a curve through their source, language and size."""
+    return curve_shards(read_table(spark, folder, "documents"), ["source", "lang", "size"])
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Severity of every document, by a model fitted on the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    return toxicity(documents, train_severity(documents, read_table(spark, folder, "labels")))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, plain or encoded."""
+    return secret_spans(read_table(spark, folder, "documents"))
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the item."""
+    return benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

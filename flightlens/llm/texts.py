@@ -87,14 +87,22 @@ def word_spans(offsets: np.ndarray, data: np.ndarray, breaks: np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray, breaks: np.ndarray = AT_SPACES
-                ) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word in ASCII lower case, and the first word index of every text."""
+def word_hashes(offsets: np.ndarray, data: np.ndarray, breaks: np.ndarray = AT_SPACES,
+                heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in ASCII lower case, and the first word index of every text.
+
+    With ``heads``, a word has a row of hashes: its own, and that of its first bytes for each
+    number given.
+    """
     starts, ends, begin = word_spans(offsets, data, breaks)
     up, down = Powers.of(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(CODES[ASCII_LOWER[data]] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), begin
+    if not heads:
+        return mix((sums[ends] - sums[starts]) * down[starts]), begin
+    parts = [(ends, 0), *((np.minimum(starts + n, ends), n) for n in heads)]
+    return np.stack([mix((sums[end] - sums[starts]) * down[starts] + np.uint64(n))
+                     for end, n in parts], axis=1), begin
 
 
 def shingles(words: np.ndarray, begin: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
