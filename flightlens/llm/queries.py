@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.llm.decontamination import benchmark_matches
+from flightlens.llm.languages import text_languages, train_languages
 from flightlens.llm.near_duplicates import near_duplicates
+from flightlens.llm.neighbours import nearest_neighbours
 from flightlens.llm.packing import pack_documents
+from flightlens.llm.quality import text_quality, train_quality
+from flightlens.llm.samples import held_out
 from flightlens.llm.secrets import secret_spans
 from flightlens.llm.sharding import curve_shards
 from flightlens.llm.token_counts import token_counts
@@ -55,3 +60,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the item."""
     return benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors for each vector whose id is divisible by 20."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw the held-out third."""
+    documents = read_table(spark, folder, "documents")
+    known = documents.where(~held_out("doc_id", 3, 1)).select("doc_id", F.col("lang").alias("label"))
+    named = text_languages(documents, train_languages(documents, known))
+    return named.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the held-out quarter."""
+    documents = read_table(spark, folder, "documents")
+    known = (read_table(spark, folder, "labels").where(~held_out("doc_id", 4, 2))
+             .select("doc_id", F.col("quality").alias("label")))
+    scored = text_quality(documents, train_quality(documents, known))
+    return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", "predicted")

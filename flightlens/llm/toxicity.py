@@ -101,7 +101,7 @@ def association(a: np.ndarray, b: np.ndarray, all_a: int, all_b: int) -> np.ndar
     return 2 * total
 
 
-def train_severity(documents: DataFrame, labels: DataFrame, rows: int = 8_000) -> SeverityModel:
+def train_severity(documents: DataFrame, labels: DataFrame, rows: int = 4_000) -> SeverityModel:
     """Fit a model on about ``rows`` labelled documents; ``labels`` has ``doc_id`` and 0/1 ``toxic``.
 
     Labels don't tell how severe a toxic text is, so grades are made from them: toxic texts get
