@@ -53,9 +53,8 @@ def _fixed_holiday(d: Column) -> Column:
             | ((m == 12) & (day == 25)) | ((m == 6) & (day == 19) & (F.year(d) >= 2021)))
 
 
-def is_holiday(date_col: Column, start: dt.date = dt.date(2000, 1, 1),
-               end: dt.date = dt.date(2030, 1, 1)) -> Column:
-    """True when the date is an observed federal holiday between ``start`` and ``end``.
+def is_holiday(date_col: Column) -> Column:
+    """True when the date is an observed federal holiday, in any year.
 
     The same rules as :func:`federal_holidays`, as one column expression: a fixed-date
     holiday on Saturday is observed the Friday before, one on Sunday the Monday after;
@@ -73,6 +72,5 @@ def is_holiday(date_col: Column, start: dt.date = dt.date(2000, 1, 1),
                 | (monday & (m == 9) & (day <= 7))            # Labor Day
                 | (monday & (m == 10) & day.between(8, 14))   # Columbus Day
                 | ((dow == 3) & (m == 11) & day.between(22, 28)))  # Thanksgiving
-    in_range = (d >= F.lit(start)) & (d <= F.lit(end))
-    return F.coalesce(in_range & (fixed | floating), F.lit(False))
+    return F.coalesce(fixed | floating, F.lit(False))
 

@@ -23,7 +23,12 @@ def hhmm_to_timestamp(date: Column, hhmm: Column) -> Column:
 
 def floor_hour(ts: Column) -> Column:
     """Truncate a wall-clock timestamp to its hour, built from its parts (no time zone)."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.hour(ts), ts.cast("date").cast("timestamp_ntz"))
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from one wall-clock hour to another, without any zone's clock changes."""
+    return F.datediff(end, start) * 24 + F.hour(end) - F.hour(start)
 
 
 def period_of(ts: Column) -> Column:
@@ -45,7 +50,3 @@ def in_period(ts: Column, period: Column) -> Column:
     """Whether a wall-clock timestamp lies in month ``period``, first to last second."""
     return (ts >= period_start(period)) & (ts < next_period_start(period))
 
-
-def add_months_to_period(period: Column, months: int) -> Column:
-    return period_of(F.timestamp_add("MONTH", F.lit(months), period_start(period)))
-

@@ -69,49 +69,17 @@ def attach_end(flights: DataFrame, weather: DataFrame, end: End, columns: list[s
         *[f"`{q}`.`{c}` AS `{q}{c}`" for c in columns])
 
 
-# Largest weather side (rows) broadcast to the flight joins; one month of hourly weather
-# for every airport is far below it.
-BROADCAST_WEATHER_ROWS = 3_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a row count proves it small, else unchanged.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large side is cheap; a
-    side above the bound is shuffled like the other side of the join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
-
-    A month read from a few large files can arrive in a handful of splits, which would
-    leave the wide per-flight work to a handful of tasks.  Large inputs already come in
-    many splits and are left as they are, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def match_weather(staged: DataFrame, staged_weather: DataFrame, columns: list[str],
-                  weather: DataFrame | None = None,
-                  broadcast_rows: int | None = BROADCAST_WEATHER_ROWS) -> DataFrame:
+                  weather: DataFrame | None = None) -> DataFrame:
     """Staged flights with both ends' weather columns and the two ``Has...Weather`` flags.
 
     Keeps every staged row; ``weather`` defaults to the in-month staged weather rows.  The
-    weather side grows with airports and months, not with flights: when its row count is
-    at most ``broadcast_rows`` it is broadcast, so the flights are not shuffled for the
-    two joins; otherwise both sides are shuffled on the join keys.
+    weather side grows with airports and months, not with flights; Spark broadcasts it where
+    its measured size allows and shuffles both sides otherwise.
     """
     side = weather if weather is not None else month_rows(staged_weather)
     side = side.select("feed_period", "Airport", "Timestamp", *columns)
-    if broadcast_rows is not None:
-        side = bounded_broadcast(side, broadcast_rows)
-    df = with_hour_keys(spread_if_narrow(staged))
+    df = with_hour_keys(staged)
     for e in ENDS:
         df = attach_end(df, side, e, columns)
     return df.select(

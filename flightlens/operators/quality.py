@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.clock import period_start
+from flightlens.functions.clock import floor_hour, hours_between, period_start
 from flightlens.sources.tables import WEATHER_MEASURES
 
 
@@ -49,12 +49,12 @@ def weather_gap_report(feed: DataFrame, pad_hours: int = 3) -> DataFrame:
     end = F.timestamp_add("HOUR", F.lit(pad_hours - 1),
                           F.timestamp_add("MONTH", F.lit(1), period_start(F.col("feed_period"))))
     keys = ["feed_period", "IATA_code"]
-    hours = (feed.select(*keys, F.date_trunc("hour", F.col("time")).cast("timestamp_ntz").alias("h"),
+    hours = (feed.select(*keys, floor_hour(F.col("time")).alias("h"),
                          F.col("temp"), start.alias("w0"), end.alias("w1"))
              .filter((F.col("h") >= F.col("w0")) & (F.col("h") <= F.col("w1")))
              .groupBy(*keys, "h", "w0", "w1")
              .agg(F.max(F.col("temp").isNotNull().cast("int")).alias("has_temp")))
-    idx = (F.unix_seconds(F.col("h").cast("timestamp")) - F.unix_seconds(F.col("w0").cast("timestamp"))) / 3600
+    idx = hours_between(F.col("w0"), F.col("h"))
     temp_hours = hours.filter(F.col("has_temp") == 1).select(*keys, idx.cast("long").alias("i"))
     w = Window.partitionBy(*keys).orderBy("i")
     gaps = (temp_hours.select(*keys, "i", (F.col("i") - F.lag("i", 1, -1).over(w) - 1).alias("gap"))
@@ -62,7 +62,7 @@ def weather_gap_report(feed: DataFrame, pad_hours: int = 3) -> DataFrame:
     present = hours.groupBy(*keys, "w0", "w1").agg(
         F.count("*").alias("present_hours"), F.sum("has_temp").alias("temp_hours"))
     all_groups = feed.select(*keys).distinct()
-    expected = ((F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))) / 3600 + 1)
+    expected = hours_between(start, end) + 1
     out = (all_groups.join(present.drop("w0", "w1"), keys, "left").join(gaps, keys, "left")
            .select(*keys, expected.cast("long").alias("expected_hours"),
                    F.coalesce("present_hours", F.lit(0)).cast("long").alias("present_hours"),

@@ -41,8 +41,15 @@ def staged_weather_period(spark: SparkSession, root: str, period: int) -> DataFr
 
 
 def rewrite_staged_period(spark: SparkSession, root: str, staged_path: str, period: int) -> DataFrame:
-    """Rewrite one month of the staged flights table in place; other months are untouched."""
-    sinks.write_partitions(staged_period(spark, root, period), staged_path, ["file_period"])
+    """Rewrite one month of the staged flights table in place; other months are untouched.
+
+    A month whose records are gone becomes an empty partition.
+    """
+    rows = staged_period(spark, root, period)
+    if rows.isEmpty():
+        sinks.write_empty_partition(rows, staged_path, "file_period", period)
+    else:
+        sinks.write_partitions(rows, staged_path, ["file_period"])
     return read_staged(spark, staged_path)
 
 
@@ -110,14 +117,13 @@ def dashboard_rows_for_period(spark: SparkSession, root: str, period: int) -> Da
 def append_dashboard_period(spark: SparkSession, root: str, path: str, period: int) -> DataFrame:
     """Load month ``period`` into the dashboard table, replacing that month's partition.
 
-    Rows of other months stay; running twice gives the same table as running once.
+    Rows of other months stay; running twice gives the same table as running once.  A month
+    without dashboard rows becomes an empty partition, which marks it as loaded.
     """
     rows = dashboard_rows_for_period(spark, root, period).cache()
     try:
         if rows.isEmpty():
-            existing = read_dashboard(spark, path).filter(period_of(F.col("FlightDate")) == period)
-            if not existing.isEmpty():
-                raise RefusedLoad(f"month {period} has no new rows but the table holds old ones")
+            sinks.write_empty_partition(rows, path, PARTITION, period)
             return read_dashboard(spark, path)
         check_dashboard(rows)
         sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
@@ -127,17 +133,13 @@ def append_dashboard_period(spark: SparkSession, root: str, path: str, period: i
 
 
 def load_cursor(spark: SparkSession, root: str, path: str) -> int:
-    """The month to load next: after the table's latest flight month, or the first raw month.
+    """The month to load next: after the table's latest month partition, or the first raw month.
 
-    Only the newest month partition is read: its folder is found from the partition
-    names, and the latest flight date inside it decides the cursor.
+    Partition names alone decide, so a month that was loaded without rows counts too.
     """
     newest = sinks.latest_partition(spark, path, PARTITION)
     if newest is not None:
-        month = spark.read.parquet(path).filter(F.col(PARTITION) == newest)
-        nxt = reports.next_period(month).first()
-        if nxt is not None:
-            return int(nxt["Year"]) * 100 + int(nxt["Month"])
+        return newest + 1 if newest % 100 < 12 else newest + 89
     first = tables.flight_records(spark, root).agg(F.min("file_period").alias("p")).first()["p"]
     if first is None:
         raise RefusedLoad("no raw flight records to load")
@@ -174,18 +176,21 @@ def load_next_period(spark: SparkSession, root: str, path: str, summaries: str |
     return read_dashboard(spark, path)
 
 
-def catch_up_loads(spark: SparkSession, root: str, path: str, summaries: str | None = None,
-                   max_rounds: int = 1200) -> DataFrame:
+def catch_up_loads(spark: SparkSession, root: str, path: str, summaries: str | None = None) -> DataFrame:
     """Repeat the monthly load until the next month has no raw flight records.
 
     Each round reads the cursor from the table, so a stopped catch-up resumes where the
-    table stands.  ``max_rounds`` only guards against a runaway loop (100 years).
+    table stands.  Summaries are refreshed once, after the last month.  A month that leaves the
+    cursor where it was is an error.
     """
-    for _ in range(max_rounds):
-        period = load_cursor(spark, root, path)
-        if tables.flight_records(spark, root).filter(F.col("file_period") == period).isEmpty():
-            break
-        load_next_period(spark, root, path, summaries)
+    period = load_cursor(spark, root, path)
+    while not tables.flight_records(spark, root).filter(F.col("file_period") == period).isEmpty():
+        load_next_period(spark, root, path)
+        before, period = period, load_cursor(spark, root, path)
+        if period <= before:
+            raise RefusedLoad(f"loading month {before} did not move the table on")
+    if summaries:
+        refresh_summaries(spark, path, summaries)
     return read_dashboard(spark, path)
 
 

@@ -18,6 +18,14 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
      .partitionBy(*partition_cols).parquet(path))
 
 
+def write_empty_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Replace one partition by one without rows; ``df`` gives the table's columns.
+
+    Dynamic overwrite leaves a partition that gets no rows as it was, so it is written by name.
+    """
+    df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None

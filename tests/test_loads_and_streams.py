@@ -130,3 +130,34 @@ def test_exports_round_trip(spark, tmp_path):
     sinks.export_map(df, "k", "v", str(tmp_path / "map"))
     assert sorted(map(tuple, sinks.read_map(spark, str(tmp_path / "map"), "k", "v").collect())) == [
         ("a", "Y"), ("b", "X")]
+
+
+def without(spark, source, target, table, condition):
+    """Copy a folder of tables by links, with some rows of one table left out."""
+    import os
+    os.makedirs(target)
+    for name in ("flight_records", "airline_lookup", "airport_weather"):
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == table:
+            rows = rows.where(f"NOT ({condition})")
+        rows.write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def test_catch_up_passes_a_month_without_weather(spark, sf0001, tmp_path):
+    root = without(spark, sf0001, tmp_path / "tables", "airport_weather", "feed_period = 202312")
+    table = loads.catch_up_loads(spark, root, str(tmp_path / "dashboard"))
+    months = {r[0] for r in table.selectExpr("date_format(FlightDate, 'yyyyMM')").distinct().collect()}
+    assert months >= {"202311", "202401", "202402"} and "202312" not in months
+
+
+def test_a_month_that_became_empty_is_emptied(spark, sf0001, tmp_path):
+    path, staged = str(tmp_path / "dashboard"), str(tmp_path / "staged")
+    loads.append_dashboard_period(spark, sf0001, path, 202311)
+    before = loads.append_dashboard_period(spark, sf0001, path, 202312).where("Month = 11").count()
+    loads.write_staged(spark, sf0001, staged)
+    root = without(spark, sf0001, tmp_path / "tables", "flight_records", "file_period = 202312")
+    after = loads.append_dashboard_period(spark, root, path, 202312)
+    assert after.where("Month = 12").isEmpty() and after.count() == before > 0
+    rows = loads.rewrite_staged_period(spark, root, staged, 202312)
+    assert rows.where("file_period = 202312").isEmpty() and not rows.isEmpty()
