@@ -168,7 +168,7 @@ def text_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 chance = marginals(scores.reshape(-1, CHAIN, size), model.moves).reshape(-1, size)[place]
                 owner = np.repeat(np.arange(b - a), counts)
                 shares = np.stack([np.bincount(owner, chance[:, k], b - a) for k in range(size)], axis=1)
-                shares /= np.maximum(counts, 1)[:, None]
+                shares = shares / np.maximum(counts, 1)[:, None]
                 good = lettered[a:b] & (counts > 0)
                 best = shares.argmax(axis=1)
                 yield pa.RecordBatch.from_arrays(
