@@ -69,17 +69,49 @@ def attach_end(flights: DataFrame, weather: DataFrame, end: End, columns: list[s
         *[f"`{q}`.`{c}` AS `{q}{c}`" for c in columns])
 
 
+# Largest weather side (rows) broadcast to the flight joins; one month of hourly weather
+# for every airport is far below it.
+BROADCAST_WEATHER_ROWS = 3_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a row count proves it small, else unchanged.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large side is cheap; a
+    side above the bound is shuffled like the other side of the join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    A month read from a few large files can arrive in a handful of splits, which would
+    leave the wide per-flight work to a handful of tasks.  The staged columns are then
+    shuffled once; inputs with a split for every core are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def match_weather(staged: DataFrame, staged_weather: DataFrame, columns: list[str],
-                  weather: DataFrame | None = None) -> DataFrame:
+                  weather: DataFrame | None = None,
+                  broadcast_rows: int | None = BROADCAST_WEATHER_ROWS) -> DataFrame:
     """Staged flights with both ends' weather columns and the two ``Has...Weather`` flags.
 
     Keeps every staged row; ``weather`` defaults to the in-month staged weather rows.  The
-    weather side grows with airports and months, not with flights; Spark broadcasts it where
-    its measured size allows and shuffles both sides otherwise.
+    weather side grows with airports and months, not with flights: when its row count is
+    at most ``broadcast_rows`` it is broadcast, so the flights are not shuffled for the
+    two joins; otherwise both sides are shuffled on the join keys.
     """
     side = weather if weather is not None else month_rows(staged_weather)
     side = side.select("feed_period", "Airport", "Timestamp", *columns)
-    df = with_hour_keys(staged)
+    if broadcast_rows is not None:
+        side = bounded_broadcast(side, broadcast_rows)
+    df = with_hour_keys(spread_if_narrow(staged))
     for e in ENDS:
         df = attach_end(df, side, e, columns)
     return df.select(
@@ -104,54 +136,46 @@ def weather_coverage_report(staged: DataFrame, staged_weather: DataFrame) -> Dat
                  F.count_if(~dep & ~arr).alias("dropped")))
 
 
-def peer_donors(flights: DataFrame, weather: DataFrame, end: End, blocks: list[list[str]]) -> DataFrame:
-    """Weather that an end's flights can lend, one row per month, state and scheduled hour.
-
-    Each block of columns comes from the lowest airport code that has flights in that state and
-    hour and values for the block.  Only the flights' keys are read, and the result has at most one
-    row per state and hour, however many flights there are.
-    """
-    keys = {"file_period": "_period", end.state: "_state", _hour_key(end): "_hour"}
-    airports = flights.select(*[F.col(c).alias(k) for c, k in keys.items()],
-                              F.col(end.airport).alias("_airport")).distinct()
-    held = airports.join(weather, (F.col("_period") == F.col("feed_period")) & (F.col("_airport") == F.col("Airport"))
-                         & (F.col("_hour") == F.col("Timestamp")))
-    lent = []
-    for i, block in enumerate(blocks):
-        present = " AND ".join(f"`{c}` IS NOT NULL" for c in block)
-        fields = ", ".join(f"'{c}', `{c}`" for c in block)
-        lent.append(F.expr(f"min_by(named_struct({fields}), CASE WHEN {present} THEN `_airport` END)").alias(f"_donor{i}"))
-    return held.groupBy(*keys.values()).agg(*lent)
+def peer_fill(df: DataFrame, end: End, columns: list[str], defaults: dict[str, object],
+              blocks: list[list[str]] | None = None) -> DataFrame:
+    """Fill each null of an end's columns from a peer flight, then from a default.
 
+    The peer is a row of the same file period, the same state of that end and the same
+    scheduled hour of that end that holds a value; among those the lowest airport code
+    donates.  ``blocks`` groups columns that are null together (all of an unmatched end,
+    or condition and flag of an unknown code): each block is taken from one donor with
+    one ``min_by`` over a struct, which gives the same values as filling column by column
+    and keeps the plan small.  Without ``blocks`` every column is its own block.
 
-def peer_fill(df: DataFrame, donors: DataFrame, end: End, defaults: dict[str, object],
-              blocks: list[list[str]]) -> DataFrame:
-    """Fill each null of an end's columns from its peers' weather, then from a default.
-
-    ``donors`` comes from :func:`peer_donors` with the same ``blocks``, which group columns that
-    are null together (all of an unmatched end, or condition and flag of an unknown code).
+    The peer group is one state's flights in one clock hour of one month, so its size is
+    bounded by traffic in an hour, not by the data volume; a window over it reads the
+    flights once (an aggregate joined back would scan and join them a second time).
+    Flights without a scheduled hour never match weather, so none of them can donate;
+    they are spread over salted groups instead of piling into one.
     """
-    joined = df.join(donors, (F.col("file_period") == F.col("_period")) & (F.col(end.state) == F.col("_state"))
-                     & (F.col(_hour_key(end)) == F.col("_hour")), "left")
-    source = {f"{end.prefix}{c}": (i, c) for i, block in enumerate(blocks) for c in block}
+    hour = f"`{_hour_key(end)}`"
+    # A few columns spread the flights without an hour; naming all would force every report
+    # to read and carry all of them.
+    group = (f"PARTITION BY `file_period`, `{end.state}`, {hour}, CASE WHEN {hour} IS NULL THEN "
+             "pmod(xxhash64(`FlightDate`, `OriginAirport`, `DestinationAirport`), 1024) ELSE 0 END")
+    blocks = blocks if blocks is not None else [[c] for c in columns]
+    names = {f"{end.prefix}{c}": c for c in columns}
+    donors = []
+    for i, block in enumerate(blocks):
+        cols = [f"{end.prefix}{c}" for c in block]
+        present = " AND ".join(f"`{c}` IS NOT NULL" for c in cols)
+        fields = ", ".join(f"'{c}', `{c}`" for c in cols)
+        donors.append(f"min_by(named_struct({fields}), CASE WHEN {present} THEN `{end.airport}` END) "
+                      f"OVER ({group}) AS `_donor{i}`")
+    with_donors = df.selectExpr("*", *donors)
+    block_of = {f"{end.prefix}{c}": i for i, block in enumerate(blocks) for c in block}
     out = []
-    for name in df.columns:
-        if name in source:
-            i, c = source[name]
-            out.append(f"coalesce(`{name}`, `_donor{i}`.`{c}`, {_sql_literal(defaults[c])}) AS `{name}`")
+    for c in df.columns:
+        if c in names:
+            out.append(f"coalesce(`{c}`, `_donor{block_of[c]}`.`{c}`, {_sql_literal(defaults[names[c]])}) AS `{c}`")
         else:
-            out.append(f"`{name}`")
-    return joined.selectExpr(*out)
-
-
-def filled_flights(staged: DataFrame, weather: DataFrame, columns: list[str], defaults: dict[str, object]) -> DataFrame:
-    """Flights with weather at either end, both ends' missing values filled from peers."""
-    m = match_weather(staged, weather, columns, weather=weather)
-    m = m.filter(F.col("HasDepartureWeather") | F.col("HasArrivalWeather"))
-    keyed, blocks = with_hour_keys(staged), _null_blocks(columns)
-    for e in ENDS:
-        m = peer_fill(m, peer_donors(keyed, weather, e, blocks), e, defaults, blocks)
-    return m
+            out.append(f"`{c}`")
+    return with_donors.selectExpr(*out)
 
 
 def _sql_literal(value: object) -> str:
@@ -206,7 +230,11 @@ def _null_blocks(columns: list[str]) -> list[list[str]]:
 def matched_with_current_weather(staged: DataFrame, staged_weather: DataFrame,
                                  columns: list[str] = DASHBOARD_WEATHER) -> DataFrame:
     """Weather-matched flights with peer-filled current weather at both ends."""
-    return filled_flights(staged, month_rows(staged_weather), columns, FILL_DEFAULTS)
+    m = match_weather(staged, staged_weather, columns)
+    m = m.filter(F.col("HasDepartureWeather") | F.col("HasArrivalWeather"))
+    for e in ENDS:
+        m = peer_fill(m, e, columns, FILL_DEFAULTS, _null_blocks(columns))
+    return m
 
 
 def dashboard_projection(filled: DataFrame) -> DataFrame:
@@ -240,10 +268,13 @@ def enrich_flights(staged: DataFrame, staged_weather: DataFrame, n_shifts: int =
                                                          *CURRENT_COLUMNS])
     shift_cols = shift_feature_columns(n_shifts)
     columns = CURRENT_COLUMNS + shift_cols
+    m = match_weather(staged, staged_weather, columns, weather=shifted)
+    m = m.filter(F.col("HasDepartureWeather") | F.col("HasArrivalWeather"))
     defaults = dict(FILL_DEFAULTS)
     for c in shift_cols:
         defaults[c] = FILL_DEFAULTS[next(mm for mm in MEASURES if c.startswith(mm))]
-    m = filled_flights(staged, shifted, columns, defaults)
+    for e in ENDS:
+        m = peer_fill(m, e, columns, defaults, _null_blocks(columns))
     ordered = [f"{e.prefix}{c}" for c in columns for e in ENDS]
     return m.select(*STAGED_FLIGHT_COLUMNS, *ordered)
 

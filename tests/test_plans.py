@@ -38,9 +38,3 @@ def test_report_reads_only_needed_columns(spark, sf001):
     scans = re.findall(r"ReadSchema: struct<([^\n]*)", plan)
     flights = [s for s in scans if "CRSDepTime" in s]
     assert flights and not any("Tail_Number" in s or "AirTime:" in s and "CarrierDelay" in s for s in flights)
-
-
-def test_peer_weather_adds_no_window_over_flights(spark, sf001):
-    plan = plan_text(reporting.enrich_flights(spark, sf001))
-    windows = [line for line in plan.splitlines() if "Window " in line]
-    assert windows and not any("OriginState" in line or "DestinationState" in line for line in windows)
