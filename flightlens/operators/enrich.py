@@ -255,6 +255,25 @@ def build_dashboard(staged: DataFrame, staged_weather: DataFrame) -> DataFrame:
     return dashboard_projection(matched_with_current_weather(staged, staged_weather))
 
 
+# Change of a measure over the two rows before, and the measure.
+CHANGES: dict[str, str] = {"TemperatureChange": "Temperature", "PressureChange": "Pressure"}
+
+
+def departure_weather_changes(staged: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """Weather-matched flights with the change of departure temperature and pressure over two hours.
+
+    Changes count rows of the airport's month, with edge defaults before its first row.  A flight
+    without departure weather takes both from a peer, or 0 where none has any.
+    """
+    keys = ["feed_period", "Airport", "Timestamp"]
+    shifted = shift_features(month_rows(staged_weather), 2, list(CHANGES.values()),
+                             keep=[*keys, *CHANGES.values()])
+    changes = shifted.select(*keys, *[(F.col(m) - F.col(f"{m}Lag2")).alias(c) for c, m in CHANGES.items()])
+    matched = match_weather(staged, staged_weather, list(CHANGES), weather=changes)
+    matched = matched.filter(F.col("HasDepartureWeather") | F.col("HasArrivalWeather"))
+    return peer_fill(matched, DEPARTURE, list(CHANGES), dict.fromkeys(CHANGES, 0.0), [list(CHANGES)])
+
+
 def enrich_flights(staged: DataFrame, staged_weather: DataFrame, n_shifts: int = 2) -> DataFrame:
     """Fact table: staged flights with filled current and shifted weather at both ends.
 

@@ -207,6 +207,16 @@ def route_weather_delays(dashboard: DataFrame) -> DataFrame:
             .agg(*delay_measures()))
 
 
+def delay_by_weather_change(flights: DataFrame) -> DataFrame:
+    """Delay measures per whole degree and hectopascal that departure weather changed by.
+
+    Changes are rounded to one decimal first, so that differences of decimal readings round
+    like the readings' own decimals.
+    """
+    whole = [F.round(F.round(f"Departure{c}", 1), 0).alias(c) for c in ("TemperatureChange", "PressureChange")]
+    return flights.groupBy(*whole).agg(*delay_measures(F.col("DepartureDelayed")))
+
+
 def airport_month_weather(month_weather: DataFrame) -> DataFrame:
     """Per airport and month of staged weather: mean temperature, total precipitation,
     hours and the share of hours with extreme weather (unknown codes count as not extreme)."""

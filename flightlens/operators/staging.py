@@ -106,6 +106,28 @@ def stage_flights(raw: DataFrame, airlines: DataFrame,
     return joined.select(*[cols[n].alias(n) for n in STAGED_FLIGHT_COLUMNS])
 
 
+def corrected_records(raw: DataFrame) -> DataFrame:
+    """Raw flight records counted once each, in the month they flew.
+
+    Rows equal in every column but ``file_period`` are one record, whichever files brought them.
+    """
+    own = [c for c in raw.columns if c != "file_period"]
+    return raw.select(*own).distinct().select(*own, period_of(F.col("FlightDate")).alias("file_period"))
+
+
+def changed_months(raw: DataFrame) -> DataFrame:
+    """Flight months (``month``, yyyymm) that late or repeated records change.
+
+    Records are compared by a hash; a collision would only name a month too many.
+    """
+    own = [c for c in raw.columns if c != "file_period"]
+    month = period_of(F.col("FlightDate"))
+    return (raw.select(month.alias("month"), (month != F.col("file_period")).alias("late"),
+                       F.xxhash64(*own).alias("record"))
+            .groupBy("month", "record").agg(F.max("late").alias("late"), F.count("*").alias("n"))
+            .where("late OR n > 1").select("month").distinct())
+
+
 def _valid_clock(c: Column) -> Column:
     return (c >= 1) & (c <= 2400) & ((c % 100) < 60)
 

@@ -17,6 +17,7 @@ from flightlens.functions.clock import period_of
 from flightlens.operators import dimensions, enrich, quality, reports, staging
 from flightlens.operators.enrich import CAUSE_COLUMNS, DASHBOARD_COLUMNS, DASHBOARD_SCHEMA
 from flightlens.plans import inputs
+from flightlens.session import scratch_path, shared_dir
 from flightlens.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -103,7 +104,8 @@ def init_dashboard_table(spark: SparkSession, root: str, path: str) -> tuple[boo
     if sinks.table_has_rows(spark, path):
         log.warning("dashboard table %s already holds rows; first load refused", path)
         return False, read_dashboard(spark, path)
-    rows = inputs.dashboard(spark, root)
+    shared_dir(spark)
+    rows = inputs.dashboard(spark, root).checkpoint()
     check_dashboard(rows)
     sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
     return True, read_dashboard(spark, path)
@@ -120,18 +122,50 @@ def append_dashboard_period(spark: SparkSession, root: str, path: str, period: i
     Rows of other months stay; running twice gives the same table as running once.  A month
     without dashboard rows becomes an empty partition, which marks it as loaded.
     """
-    rows = dashboard_rows_for_period(spark, root, period).cache()
-    try:
-        if rows.isEmpty():
-            sinks.write_empty_partition(rows, path, PARTITION, period)
-            return read_dashboard(spark, path)
-        check_dashboard(rows)
-        sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
-    finally:
-        rows.unpersist()
+    shared_dir(spark)
+    rows = dashboard_rows_for_period(spark, root, period).checkpoint()
+    if rows.isEmpty():
+        sinks.write_empty_partition(rows, path, PARTITION, period)
+        return read_dashboard(spark, path)
+    check_dashboard(rows)
+    sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
+    return read_dashboard(spark, path)
+
+
+def correct_dashboard_history(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Repair the dashboard table after late and repeated deliveries.
+
+    Every flight then counts once, in the month it flew.  Only months that such records change
+    are replaced; a table without rows is loaded whole.  The months follow from the raw records
+    alone, so the job can be run again after a stop.
+    """
+    shared_dir(spark)
+    raw, feed = tables.flight_records(spark, root), tables.airport_weather(spark, root)
+    records = staging.corrected_records(raw)
+    if sinks.table_has_rows(spark, path):
+        months = [r["month"] for r in staging.changed_months(raw).collect()]
+        records, feed = records.filter(F.col("file_period").isin(months)), feed.filter(F.col("feed_period").isin(months))
+    rows = enrich.build_dashboard(staging.stage_flights(records, inputs.airlines(spark, root)),
+                                  staging.stage_weather(feed)).checkpoint()
+    sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
     return read_dashboard(spark, path)
 
 
+def build_dashboard_from_stations(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Build the dashboard from station observations instead of ready airport feeds.
+
+    Below ``base`` it writes the observations picked for each airport, the staged weather and the
+    dashboard table, all partitioned by month, and returns the table.
+    """
+    shared_dir(spark)
+    observed = write_airport_observations(spark, root, f"{base}/observations")
+    feed = tables.bind_by_name(observed.withColumnRenamed("period", "feed_period"), tables.AIRPORT_WEATHER_TYPES)
+    sinks.write_partitions(staging.stage_weather(feed), f"{base}/weather", ["feed_period"])
+    rows = enrich.build_dashboard(inputs.staged_flights(spark, root), spark.read.parquet(f"{base}/weather")).checkpoint()
+    sinks.write_clustered(_with_partition(rows), f"{base}/dashboard", PARTITION, CLUSTER)
+    return read_dashboard(spark, f"{base}/dashboard")
+
+
 def load_cursor(spark: SparkSession, root: str, path: str) -> int:
     """The month to load next: after the table's latest month partition, or the first raw month.
 
@@ -215,23 +249,31 @@ def backfill(spark: SparkSession, root: str, first: int | None = None, last: int
     return spark.read.parquet(out_path)
 
 
-def airport_observations_for_period(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+def write_airport_observations(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Write the per-airport hourly observations partitioned by period."""
     obs = dimensions.airport_observations(inputs.nearest_stations(spark, root), tables.station_hourly(spark, root))
     sinks.write_partitions(obs, out_path, ["period"])
     return spark.read.parquet(out_path)
 
 
+def correct_dashboard_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard with every flight once, in its own month, in a new table."""
+    return correct_dashboard_history(spark, root, scratch_path(spark, "corrected"))
+
+
+def build_dashboard_from_stations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard built from station observations, in new tables."""
+    return build_dashboard_from_stations(spark, root, scratch_path(spark, "from-stations"))
+
+
 def init_dashboard_table_job(spark: SparkSession, root: str) -> DataFrame:
     """First load into a new dashboard table in the shared folder; the table afterwards."""
-    from flightlens.session import scratch_path
     _, table = init_dashboard_table(spark, root, scratch_path(spark, "dashboard"))
     return table
 
 
 def catch_up_loads_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly loads from an empty table until no further month has raw flights."""
-    from flightlens.session import scratch_path
     base = scratch_path(spark, "catch-up")
     return catch_up_loads(spark, root, f"{base}/dashboard", f"{base}/summaries")
 

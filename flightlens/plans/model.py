@@ -23,7 +23,7 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """
     enriched = enrich.enrich_flights(inputs.staged_flights(spark, root), inputs.staged_weather(spark, root))
     split = dataset.with_split(enriched)
-    cols = dataset.IDENTITY_COLUMNS + [c for c in dataset.MODEL_INPUTS if c not in dataset.IDENTITY_COLUMNS]
+    cols = dataset.IDENTITY_COLUMNS + ["file_period"] + [c for c in dataset.MODEL_INPUTS if c not in dataset.IDENTITY_COLUMNS]
     rows = split.select(*cols, F.col(dataset.LABEL).cast("int").alias(dataset.LABEL), "split")
     path = scratch_path(spark, "training-rows")
     dataset.write_splits(rows, path)
@@ -92,14 +92,15 @@ def fit_on_train(spark: SparkSession, root: str):
     return rows, model
 
 
-def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit on the train split; metrics on train and validation.
 
-    The fitted pipeline is saved with the target-encoding table and the input schema, and
-    the trial's parameters and metrics are written beside it.
+    The fitted pipeline is saved at ``model_path`` (by default a new one in the shared folder)
+    with the target-encoding table and the input schema, and the trial's parameters and metrics
+    are written beside it.
     """
     rows, model = fit_on_train(spark, root)
-    path = scratch_path(spark, "delay-model")
+    path = model_path or scratch_path(spark, "delay-model")
     enc = features.target_encoding_fit(rows.filter(F.col("split") == "train"))
     train.save_model(model, path, enc, rows.schema)
     result = (train.evaluate(model, rows.filter(F.col("split") == "train"), "train")
@@ -115,13 +116,47 @@ def tune_classifier(spark: SparkSession, root: str) -> DataFrame:
     return train.tune(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val"))
 
 
-def score_flights(spark: SparkSession, root: str) -> DataFrame:
-    rows, model = fit_on_train(spark, root)
+def score_flights(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Scores of the held-out flights by the model saved at ``model_path``, or by one fitted now."""
+    if model_path:
+        rows, model = training_rows(spark, root), train.load_model(spark, model_path)[0]
+    else:
+        rows, model = fit_on_train(spark, root)
     scored = train.score(model, rows.filter(F.col("split") == "test"))
     return scored.select(*dataset.IDENTITY_COLUMNS, F.col(dataset.LABEL).cast("int").alias("label"),
                          "probability", "prediction")
 
 
+def fit_before(rows: DataFrame, month: int, path: str, params: dict | None = None) -> None:
+    """Fit a classifier on the flights before ``month`` and save it; airport delay rates are inputs too."""
+    earlier = rows.filter(F.col("file_period") < month)
+    encodings = features.target_encoding_fit(earlier).checkpoint()
+    model = train.fit_classifier(features.encode_airports(earlier, encodings), params,
+                                 more_inputs=features.ENCODED_AIRPORTS)
+    train.save_model(model, path, encodings, earlier.schema)
+
+
+def score_saved(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Scores of flights by a saved model and its saved airport delay rates."""
+    model, encodings, schema = train.load_model(spark, path)
+    scored = train.score(model, features.encode_airports(rows.select(*schema.names), encodings))
+    return scored.select(*dataset.IDENTITY_COLUMNS, F.col(dataset.LABEL).cast("int").alias("label"),
+                         *features.ENCODED_AIRPORTS, "probability", "prediction")
+
+
+def score_latest_month(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the latest month's flights by a model that was trained on all earlier months.
+
+    The model is saved and loaded again, as one in service is.  Without a delayed flight in the
+    earlier months there is nothing to learn, and the job fails.
+    """
+    rows = training_rows(spark, root)
+    latest = rows.agg(F.max("file_period")).first()[0]
+    path = scratch_path(spark, "service-model")
+    fit_before(rows, latest, path)
+    return score_saved(spark, path, rows.filter(F.col("file_period") == latest))
+
+
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.confusion_matrix(inputs.stand_in_prediction(inputs.dashboard(spark, root)))
 

@@ -102,10 +102,10 @@ def enrich_flights_wide(spark: SparkSession, root: str) -> DataFrame:
                                       inputs.staged_weather(spark, root))
 
 
-def dashboard_rows_with_label(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.stand_in_prediction(inputs.dashboard(spark, root))
-
-
+def delay_by_weather_change(spark: SparkSession, root: str) -> DataFrame:
+    """Delay rate by how departure temperature and pressure changed over the two hours before."""
+    return reports.delay_by_weather_change(enrich.departure_weather_changes(
+        inputs.staged_flights(spark, root), inputs.staged_weather(spark, root)))
 
 
 def dashboard_contract_check(spark: SparkSession, root: str) -> DataFrame:
