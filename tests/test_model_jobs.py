@@ -33,7 +33,8 @@ def test_vector_has_its_slots_in_order(spark, sf0001):
     assert row.features[slots.index("DayOfMonthBucket")] == min(3, row.FlightDate.day // 10)
 
 
-def test_saved_model_scores_flights_and_requests(spark, sf0001, tmp_path):
+def test_saved_model_scores_flights_and_requests(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setitem(train.DEFAULT_PARAMS, "maxIter", 8)
     path = str(tmp_path / "model")
     report = {r.split: r for r in model.train_and_evaluate(spark, sf0001, path).collect()}
     again, encodings, schema = train.load_model(spark, path)
