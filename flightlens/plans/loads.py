@@ -64,14 +64,14 @@ def write_staged(spark: SparkSession, root: str, staged_path: str) -> None:
     sinks.write_partitions(inputs.staged_flights(spark, root), staged_path, ["file_period"])
 
 
-def write_staged_weather(spark: SparkSession, root: str, path: str) -> None:
-    sinks.write_partitions(inputs.staged_weather(spark, root), path, ["feed_period"])
+def write_staged_weather(spark: SparkSession, root: str, path: str, period: int) -> None:
+    sinks.write_partitions(staged_weather_period(spark, root, period), path, ["feed_period"])
 
 
-def write_quarantine(spark: SparkSession, root: str, path: str) -> None:
-    """Write raw rows failing a check, with their reason, partitioned by file period."""
-    bad = staging.flight_record_checks(tables.flight_records(spark, root), inputs.airlines(spark, root))
-    sinks.write_partitions(bad, path, ["file_period"])
+def write_quarantine(spark: SparkSession, root: str, path: str, period: int) -> None:
+    """Write a month's raw flight rows that fail a check, with the first failed check."""
+    raw = tables.flight_records(spark, root).filter(F.col("file_period") == period)
+    sinks.write_partitions(staging.flight_record_checks(raw, inputs.airlines(spark, root)), path, ["file_period"])
 
 
 def check_dashboard(rows: DataFrame) -> DataFrame:
@@ -195,15 +195,20 @@ def refresh_summaries(spark: SparkSession, path: str, out: str) -> None:
     values.unpersist()
 
 
-def load_next_period(spark: SparkSession, root: str, path: str, summaries: str | None = None) -> DataFrame:
+def load_next_period(spark: SparkSession, root: str, path: str, summaries: str | None = None,
+                     staged: str | None = None) -> DataFrame:
     """Incremental monthly load: cursor from the table, load the next month, refresh summaries.
 
-    A month without raw rows adds nothing.  Safe to rerun after a stop: the month
+    Below ``staged``, if given, the month's staged weather and its quarantined flight rows are
+    kept too.  A month without raw rows adds nothing.  Safe to rerun after a stop: the month
     partition is replaced, never appended.
     """
     period = load_cursor(spark, root, path)
     has_raw = not tables.flight_records(spark, root).filter(F.col("file_period") == period).isEmpty()
     if has_raw:
+        if staged:
+            write_staged_weather(spark, root, f"{staged}/weather", period)
+            write_quarantine(spark, root, f"{staged}/quarantine", period)
         append_dashboard_period(spark, root, path, period)
     if summaries:
         refresh_summaries(spark, path, summaries)
@@ -246,7 +251,7 @@ def backfill(spark: SparkSession, root: str, first: int | None = None, last: int
     if out_path is None:
         return enriched
     sinks.write_partitions(enriched, out_path, ["file_period"])
-    return spark.read.parquet(out_path)
+    return tables.read_history(spark, out_path)
 
 
 def write_airport_observations(spark: SparkSession, root: str, out_path: str) -> DataFrame:

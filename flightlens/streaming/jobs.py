@@ -7,8 +7,8 @@
   that arrive in a later month's file still update their own month.
 * Weather: forward fill needs a feed's earlier hours, which may arrive later or out of
   order.  Each micro-batch is landed under its batch id (a replay overwrites the same
-  folder) and the feeds it touches are restaged from everything landed so far; the
-  staged partitions of those feeds are replaced.
+  folder), partitioned by feed, and the feeds it touches are restaged from all that has
+  landed of them; the staged partitions of those feeds are replaced.
 """
 
 from __future__ import annotations
@@ -69,11 +69,12 @@ def stage_weather_stream(spark: SparkSession, folder: str, landing: str, out_pat
     stream = file_stream(spark, folder, AIRPORT_WEATHER_TYPES, glob)
 
     def restage(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
-        touched = batch.sparkSession.read.parquet(f"{landing}/batch_id={batch_id}").select(
-            "feed_period").distinct()
+        touched = [r["feed_period"] for r in batch.select("feed_period").distinct().collect()]
+        if not touched:
+            return
+        batch.write.mode("overwrite").partitionBy("feed_period").parquet(f"{landing}/batch_id={batch_id}")
         landed = batch.sparkSession.read.parquet(landing).drop("batch_id")
-        rows = landed.join(F.broadcast(touched), "feed_period", "left_semi")
+        rows = landed.filter(F.col("feed_period").isin(touched))
         sinks.write_partitions(staging.stage_weather(rows), out_path, ["feed_period"])
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(restage)
