@@ -122,8 +122,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, similarity: fl
     in lower case.
 
     Returns ``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of the
-    window with the nearest fingerprint, one row per pair.  Null and empty texts match nothing, nor do items of under five words, which
-    can't be told from chance.  Items that repeat are each reported.
+    window with the nearest fingerprint, one row per pair.  Null and empty texts match nothing,
+    nor do items of under five words, which can't be told from chance.  Items that repeat are
+    each reported.
     """
     schema = "doc_id long, item_id long, similarity double, first_word int, n_words int"
     documents = documents.select(F.col("doc_id").cast("long"), "text")
