@@ -29,6 +29,8 @@ LEAST_VALUE = 6
 URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: First bytes of gzip and zlib data.
+COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 #: Bytes that one text's compressed layers may grow to, all together.
 MOST_UNPACKED = 1 << 28
 
@@ -88,54 +90,95 @@ def readable(data: bytes) -> str:
     return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else ""
 
 
-def unpacked(run: str, room: int) -> str:
-    """What a base64 run holds: text, or text compressed by zlib or gzip."""
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(run) % 4 == 1:
-        return ""
-    try:
-        data = b64decode(run + "=" * (-len(run) % 4))
-        while data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-            data = zlib.decompressobj(47).decompress(data, max(1, room))
-    except (binascii.Error, zlib.error):
-        return ""
-    return readable(data)
-
-
-def layers(layer: Layer, room: int) -> Iterator[Layer]:
-    """The layers directly below: all URL bytes, all escapes, and each base64 run decoded."""
-    text = layer.text
+def replaced_layers(layer: Layer) -> Iterator[Layer]:
+    """The layers in which all URL bytes, or all escapes, are decoded."""
     for pattern, decode in (
             (URL_BYTES, lambda s: bytes.fromhex(s.replace("%", "")).decode("utf-8", "replace")),
             (ESCAPES, lambda s: re.sub(r"\\[ux]([0-9A-Fa-f]+)", lambda m: chr(int(m[1], 16)), s)
              .encode("utf-16", "surrogatepass").decode("utf-16", "replace"))):
-        found = [(m.start(), m.end(), decode(m[0])) for m in pattern.finditer(text)]
+        found = [(m.start(), m.end(), decode(m[0])) for m in pattern.finditer(layer.text)]
         if found:
             yield layer.replaced(found)
-    for m in BASE64.finditer(text):
-        decoded = unpacked(m[0], room)
-        if decoded:
-            yield Layer(decoded, [(0, *layer.origin(m.start(), m.end()), False)])
+
+
+class Hidden:
+    """Secrets behind base64 runs; runs and texts that come again are opened once."""
+
+    def __init__(self) -> None:
+        self.room = MOST_UNPACKED
+        self.unpacked: dict[str, str] = {}
+        self.opened: dict[str, tuple[set[int], list[str]]] = {}
+        self.found: dict[str, set[int]] = {}
+
+    def unpack(self, run: str) -> str:
+        """What a base64 run holds: text, or text compressed by zlib or gzip."""
+        if run not in self.unpacked:
+            self.unpacked[run] = self.decoded(run.rstrip("=").replace("-", "+").replace("_", "/"))
+        return self.unpacked[run]
+
+    def decoded(self, run: str) -> str:
+        if len(run) % 4 == 1:
+            return ""
+        try:
+            data = b64decode(run + "=" * (-len(run) % 4))
+            while data[:2] in COMPRESSED and self.room > 0:
+                data = zlib.decompressobj(47).decompress(data, self.room)
+                self.room -= len(data)
+        except (binascii.Error, zlib.error):
+            return ""
+        return readable(data)
+
+    def runs(self, text: str) -> Iterator[tuple[int, int, str]]:
+        """Start, end and decoded text of the base64 runs that hold any."""
+        for m in BASE64.finditer(text):
+            decoded = self.unpack(m[0])
+            if decoded:
+                yield m.start(), m.end(), decoded
+
+    def open(self, text: str) -> tuple[set[int], list[str]]:
+        """Kinds of the plain secrets in a decoded text, and the texts directly below it."""
+        if text not in self.opened:
+            below = [layer.text for layer in replaced_layers(Layer(text, [(0, 0, len(text), True)]))]
+            below += [decoded for _, _, decoded in self.runs(text)]
+            self.opened[text] = {kind for _, kind, _ in base_spans(text)}, below
+        return self.opened[text]
+
+    def kinds(self, text: str) -> set[int]:
+        """Kinds of the secrets in a decoded text and in all layers below it, nested in any order."""
+        if text not in self.found:
+            kinds, work, seen = set(), [text], {text}
+            while work:
+                own, below = self.open(work.pop())
+                kinds |= own
+                new = set(below) - seen
+                seen |= new
+                work += new
+            self.found[text] = kinds
+        return self.found[text]
 
 
 def all_spans(text: str) -> set[Span]:
     """Plain secrets and those found in any layer, placed where the encoded run stands.
 
-    Layers wait in a worklist until none is new, so encodings may be nested in any order; a layer
-    that was seen before isn't opened again.
+    Layers of the whole text wait in a worklist until none is new.  A base64 run has one span for
+    all that lies below it, and each place where a run stands gets its own.
     """
     spans = base_spans(text)
-    work, seen, room = [Layer(text, [(0, 0, len(text), True)])], {text}, MOST_UNPACKED
+    work, seen, hidden = [Layer(text, [(0, 0, len(text), True)])], {text}, Hidden()
     while work:
-        for layer in layers(work.pop(), room):
-            if layer.text in seen:
-                continue
-            seen.add(layer.text)
-            room -= len(layer.text)
-            work.append(layer)
-            for start, kind, end in base_spans(layer.text):
+        layer = work.pop()
+        for start, end, decoded in hidden.runs(layer.text):
+            kinds = hidden.kinds(decoded)
+            if kinds:
                 start, end = layer.origin(start, end)
-                spans.add((start, kind, end))
+                spans.update((start, kind, end) for kind in kinds)
+        for below in replaced_layers(layer):
+            if below.text not in seen:
+                seen.add(below.text)
+                work.append(below)
+                for start, kind, end in base_spans(below.text):
+                    start, end = below.origin(start, end)
+                    spans.add((start, kind, end))
     return spans
 
 

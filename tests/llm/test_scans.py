@@ -31,6 +31,16 @@ def test_secrets_in_nested_layers(spark):
         assert kind == "assign" and int(start) == 7 and 0 <= 7 + len(h) - int(end) <= 2 and found[i].n_assign == 0
 
 
+def test_every_place_of_a_repeated_encoded_secret(spark):
+    plain, packed = b64(SECRET.encode()), b64(gzip.compress(SECRET.encode()))
+    text = f"a {plain} b {packed} c {plain} d {b64(plain.encode())} e"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = secret_spans(docs).first().spans.split(",")
+    places = [text.index(plain), text.index(packed), text.rindex(plain), text.index(" d ") + 3]
+    assert [s.split(":")[:2] for s in spans] == [["assign", str(p)] for p in places]
+    assert redact_secrets(docs).first().text == "a [secret] b [secret] c [secret] d [secret] e"
+
+
 def test_plain_secrets_and_redaction(spark):
     rows = [(1, f"x {SECRET} AKIA{'Z9' * 8} {'ab' * 12}", "kept"), (2, None, None), (3, "token: short", None),
             (4, "", None), (5, "AKIASHORT " + "a" * 23, None), (None, "api_key = 'abc123'", None)]
