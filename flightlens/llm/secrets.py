@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import binascii
 import re
 import zlib
 from base64 import b64decode
@@ -29,6 +28,11 @@ LEAST_VALUE = 6
 URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 characters on lines that follow each other, with or without indentation.
+LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
+#: Fewest characters of a full line in base64 that is broken over lines.
+LEAST_LINE = 16
 #: First bytes of gzip and zlib data.
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 #: Bytes that one text's compressed layers may grow to, all together.
@@ -81,13 +85,49 @@ class Layer:
         return Layer("".join(texts), parts)
 
 
-def readable(data: bytes) -> str:
-    """The text of bytes that are printable UTF-8, else nothing."""
+def as_text(data: bytes) -> str:
+    """Decoded bytes as text in which secrets can be found, whatever else they hold.
+
+    Zero bytes show UTF-16 or UTF-32; without them its ASCII characters stand side by side, in
+    either byte order.  That reading follows the plain one.
+    """
+    text = data.decode("utf-8", "replace")
+    return f"{text}\n\n{data.replace(bytes(1), b'').decode('utf-8', 'replace')}" if 0 in data else text
+
+
+def is_text(data: bytes) -> bool:
+    """Whether bytes are UTF-8 throughout, or UTF-16 that is mostly ASCII."""
     try:
-        text = data.decode()
+        data.removeprefix(b"\xff\xfe").removeprefix(b"\xfe\xff").decode()
     except UnicodeDecodeError:
-        return ""
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else ""
+        return False
+    return True
+
+
+def line_blocks(text: str) -> Iterator[list[tuple[int, int, str]]]:
+    """Base64 broken over lines: start, end and joined characters of each way to read a block.
+
+    The full lines of a block are equally long.  A shorter line before them may be its start, after
+    other text, and a shorter one after them its end; the longest reading comes first.
+    """
+    if "\n" not in text:
+        return
+    for m in LINES.finditer(text):
+        lines = [(n.start(), n.end(), n[0]) for n in LINE.finditer(text, m.start(), m.end())]
+        sizes = [len(line.rstrip("=")) for _, _, line in lines]
+        at = 0
+        while at < len(lines):
+            end = at + 1
+            while end < len(lines) and sizes[end] == sizes[at]:
+                end += 1
+            if sizes[at] >= LEAST_LINE:
+                firsts = [at - 1, at] if at and sizes[at - 1] < sizes[at] else [at]
+                ends = [end + 1, end] if end < len(lines) and sizes[end] < sizes[at] else [end]
+                ways = [(lines[a][0], lines[b - 1][1], "".join(line for _, _, line in lines[a:b]))
+                        for a in firsts for b in ends]
+                if len(ways) > 1 or end - at > 1:
+                    yield ways
+            at = end
 
 
 def replaced_layers(layer: Layer) -> Iterator[Layer]:
@@ -106,34 +146,48 @@ class Hidden:
 
     def __init__(self) -> None:
         self.room = MOST_UNPACKED
-        self.unpacked: dict[str, str] = {}
+        self.unpacked: dict[str, tuple[str, bool]] = {}
         self.opened: dict[str, tuple[set[int], list[str]]] = {}
         self.found: dict[str, set[int]] = {}
 
-    def unpack(self, run: str) -> str:
-        """What a base64 run holds: text, or text compressed by zlib or gzip."""
+    def unpack(self, run: str) -> tuple[str, bool]:
+        """What a base64 run holds, also compressed by zlib or gzip, and whether that is one whole."""
         if run not in self.unpacked:
             self.unpacked[run] = self.decoded(run.rstrip("=").replace("-", "+").replace("_", "/"))
         return self.unpacked[run]
 
-    def decoded(self, run: str) -> str:
+    def decoded(self, run: str) -> tuple[str, bool]:
         if len(run) % 4 == 1:
-            return ""
-        try:
-            data = b64decode(run + "=" * (-len(run) % 4))
-            while data[:2] in COMPRESSED and self.room > 0:
-                data = zlib.decompressobj(47).decompress(data, self.room)
-                self.room -= len(data)
-        except (binascii.Error, zlib.error):
-            return ""
-        return readable(data)
+            return "", False
+        data, whole = b64decode(run + "=" * (-len(run) % 4)), None
+        while data[:2] in COMPRESSED and self.room > 0:
+            stream = zlib.decompressobj(47)
+            try:
+                data = stream.decompress(data, self.room)
+            except zlib.error:
+                break
+            whole = whole is not False and stream.eof and not stream.unused_data
+            self.room -= len(data)
+        return as_text(data), is_text(data) if whole is None else whole
 
     def runs(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Start, end and decoded text of the base64 runs that hold any."""
+        """Start, end and decoded text of the base64 runs.
+
+        Lines that make one whole together are one run.  If no way to join them does, each way is
+        given, and each line too.
+        """
+        joined = []
+        for ways in line_blocks(text):
+            whole = next((way for way in ways if self.unpack(way[2])[1]), None)
+            if whole:
+                joined.append(whole[:2])
+            for start, end, run in [whole] if whole else ways:
+                yield start, end, self.unpack(run)[0]
+        firsts = [start for start, _ in joined]
         for m in BASE64.finditer(text):
-            decoded = self.unpack(m[0])
-            if decoded:
-                yield m.start(), m.end(), decoded
+            block = bisect_right(firsts, m.start()) - 1
+            if block < 0 or m.start() >= joined[block][1]:
+                yield m.start(), m.end(), self.unpack(m[0])[0]
 
     def open(self, text: str) -> tuple[set[int], list[str]]:
         """Kinds of the plain secrets in a decoded text, and the texts directly below it."""
@@ -206,7 +260,7 @@ def suspects(texts: pa.Array) -> np.ndarray:
 
     These have a keyword, an escape, a long hexadecimal run, or an unbroken run of 16 base64
     characters with something besides lower-case letters after the first.  (Base64 without any
-    would be no readable text.)
+    can't spell a secret.)
     """
     offsets, data = buffers(texts)
     marks = np.zeros(len(texts), dtype=bool)
@@ -249,7 +303,8 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     Kinds are ``assign`` (a password, token or key given a value of six or more characters),
     ``access`` (access key ids) and ``hex`` (24 or more lower-case hexadecimal digits).  URL bytes,
     Unicode escapes, base64 and zlib or gzip data in it are opened layer by layer; a secret found
-    there has the span of the encoded text that holds it.
+    there has the span of the encoded text that holds it.  Base64 may be broken over lines of 16 or
+    more characters, and what it holds need not be printable.
 
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` and
     ``base_sha256`` of the plain spans, and ``spans`` with all, as ``kind:start:end`` in code

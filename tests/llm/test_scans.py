@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import random
+import textwrap
 import urllib.parse
 import zlib
 
@@ -41,6 +42,21 @@ def test_every_place_of_a_repeated_encoded_secret(spark):
     assert redact_secrets(docs).first().text == "a [secret] b [secret] c [secret] d [secret] e"
 
 
+def test_secrets_among_unprintable_characters_and_over_lines(spark):
+    prose = "".join(f"{n} lines of plain words, " for n in range(9))
+    long = f"{prose}{SECRET} {prose}".encode()
+    noise = random.Random(5).randbytes(300)
+    hidden = [b64(f"{mark}{SECRET}".encode()) for mark in ("\u00a0", "\ufeff", "\f", "\x1b[31m")]
+    hidden += [b64(SECRET.encode("utf-16")), b64(SECRET.encode("utf-16-be")), b64(b"\xff\x00" + SECRET.encode())]
+    hidden += ["\n".join(textwrap.wrap(b64(data), width)) for width in (20, 64, 76)
+               for data in (long, SECRET.encode() * 2, gzip.compress(noise + SECRET.encode()), long.decode().encode("utf-16"))]
+    hidden.append("\r\n  ".join(textwrap.wrap(b64(long), 76)))
+    docs = spark.createDataFrame([(i, f"Title\nkey {h} more\nwords") for i, h in enumerate(hidden)], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in secret_spans(docs).collect()}
+    assert spans == {i: f"assign:10:{10 + len(h)}" for i, h in enumerate(hidden)}
+    assert {r.text for r in redact_secrets(docs).collect()} == {"Title\nkey [secret] more\nwords"}
+
+
 def test_plain_secrets_and_redaction(spark):
     rows = [(1, f"x {SECRET} AKIA{'Z9' * 8} {'ab' * 12}", "kept"), (2, None, None), (3, "token: short", None),
             (4, "", None), (5, "AKIASHORT " + "a" * 23, None), (None, "api_key = 'abc123'", None)]
