@@ -77,7 +77,7 @@ class Items:
         ``lost`` of such pairs can't reach the similarity and gets no fingerprint; and a text
         where all windows of the least size have too many needs no closer look.
         """
-        if not self.of_size or len(words) < 2:
+        if not self.of_size or len(words) < min(self.of_size):
             return
         lost = (1 - least) / (1 + least)
         unknown = np.r_[0, np.cumsum(self.pairs.find(pairs_of(words)) < 0)]

@@ -86,6 +86,13 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark):
     assert all(r.similarity >= 0.8 for r in found) and found[0].first_word == 80
 
 
+def test_text_shorter_than_every_benchmark_passage(spark):
+    words = [f"w{i}" for i in range(16)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words[:10]))], "doc_id long, text string")
+    assert benchmark_matches(docs, items).collect() == []
+
+
 def test_curve_visits_neighbours_in_turn(spark):
     cells = spark.range(512).selectExpr("int(id % 8) a", "int(id div 8 % 8) b", "int(id div 64) c")
     path = sorted((r.i, r.a, r.b, r.c) for r in hilbert_index(cells, ["a", "b", "c"], 3, "i").collect())
