@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,9 +50,7 @@ class Items:
         known = np.unique(pairs_of(words))
         self.pairs = KeyTable(int(len(known)).bit_length() + 2)
         self.pairs.add(known)
-        names, counts = np.unique(np.concatenate([np.unique(r) for r in self.runs] or [words[:0]]),
-                                  return_counts=True)
-        self.weights = dict(zip(names.tolist(), (1 / counts).tolist()))
+        self.counts = [Counter(r.tolist()) for r in self.runs]
         self.of_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         sizes = np.diff(begin)
         for size in np.unique(sizes[sizes >= SHINGLE]).tolist():
@@ -63,10 +62,12 @@ class Items:
             self.of_size[size] = rows, marks, index
 
     def similarity(self, item: int, runs: np.ndarray) -> float:
-        """Weighted Jaccard similarity; a shingle weighs one over the number of items that have it."""
-        a, b = set(self.runs[item].tolist()), set(runs.tolist())
-        weight = lambda values: sum(self.weights.get(v, 1.0) for v in values)
-        return weight(a & b) / weight(a | b)
+        """Jaccard similarity of the shingles, each weighing as often as it comes in a text.
+
+        It depends on the two texts alone, not on what other items hold.
+        """
+        shared = (self.counts[item] & Counter(runs.tolist())).total()
+        return shared / (len(self.runs[item]) + len(runs) - shared)
 
     def search(self, words: np.ndarray, begin: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int, int]]:
         """Text, item, similarity, first word and size of the window for each pair that matches.
@@ -118,7 +119,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, similarity: fl
 
     Every run of as many words as an item has is compared with it: first by SimHash fingerprint
     through a multi-index over its blocks, which finds all items within 20 of 64 bits, then by the
-    exact weighted similarity of their five-word shingles.  Words are runs of letters and digits
+    exact similarity of their five-word shingles, with repeats.  Words are runs of letters and digits
     in lower case.
 
     Returns ``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of the

@@ -93,6 +93,16 @@ def test_text_shorter_than_every_benchmark_passage(spark):
     assert benchmark_matches(docs, items).collect() == []
 
 
+def test_near_copy_of_a_passage_that_items_share(spark):
+    words = [f"w{i}" for i in range(16)]
+    items = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join([*words[:12], "other", "end", "of", "it"]))]
+    docs = [(1, " ".join(["new", *words[1:]])), (2, " ".join([*words[:15], "new"]))]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, round(r.similarity, 6)) for r in found} == {
+        (d, i, round(11 / 13, 6)) for d in (1, 2) for i in (1, 2)}
+
+
 def test_curve_visits_neighbours_in_turn(spark):
     cells = spark.range(512).selectExpr("int(id % 8) a", "int(id div 8 % 8) b", "int(id div 64) c")
     path = sorted((r.i, r.a, r.b, r.c) for r in hilbert_index(cells, ["a", "b", "c"], 3, "i").collect())
