@@ -20,6 +20,12 @@ RADIUS, BLOCKS, BLOCK_RADIUS = 20, 8, 2
 #: Items that the tasks hold at once; more are searched in several passes.
 ITEMS_AT_ONCE = 20_000
 
+#: Characters of scripts that put no spaces between words, and the punctuation of East Asian texts.
+UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+            r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}])")
+EAST_ASIAN_SIGNS = (r"[\x{3000}-\x{3003}\x{3008}-\x{3020}\x{3030}\x{30FB}"
+                    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]")
+
 BITS = np.array([bin(x).count("1") for x in range(256)], dtype=np.uint8)
 
 
@@ -38,11 +44,24 @@ def pairs_of(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * BASE + words[1:])
 
 
+def prepared(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with each character of an unspaced script as a word of its own."""
+    texts = pc.utf8_lower(texts)
+    for pattern, put in ((EAST_ASIAN_SIGNS, " "), (UNSPACED, r" \1 ")):
+        found = pc.fill_null(pc.match_substring_regex(texts, pattern), False)
+        if pc.any(found).as_py():
+            texts = pc.replace_with_mask(texts, found, pc.replace_substring_regex(texts.filter(found), pattern, put))
+    return texts
+
+
 class Items:
-    """Benchmark items by their number of words, with a Hamming index for each number."""
+    """Benchmark items by their number of words, with a Hamming index for each number.
+
+    Items too short for a shingle are kept by the hash of their whole word sequence.
+    """
 
     def __init__(self, ids: np.ndarray, texts: pa.Array):
-        offsets, data = buffers(pc.utf8_lower(texts))
+        offsets, data = buffers(prepared(texts))
         words, begin = word_hashes(offsets, data, AT_PUNCTUATION)
         self.ids = ids
         self.runs, first = shingles(words, begin, SHINGLE)
@@ -53,6 +72,11 @@ class Items:
         self.counts = [Counter(r.tolist()) for r in self.runs]
         self.of_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         sizes = np.diff(begin)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for row in np.flatnonzero((sizes > 0) & (sizes < SHINGLE)).tolist():
+            size = int(sizes[row])
+            name = int(shingles(words[begin[row]:begin[row + 1]], np.array([0, size]), size)[0][0])
+            self.short.setdefault(size, {}).setdefault(name, []).append(row)
         for size in np.unique(sizes[sizes >= SHINGLE]).tolist():
             rows = np.flatnonzero(sizes == size)
             marks = fingerprints(np.array([bit_votes(self.runs[r]).sum(axis=0) for r in rows]))
@@ -69,6 +93,19 @@ class Items:
         shared = (self.counts[item] & Counter(runs.tolist())).total()
         return shared / (len(self.runs[item]) + len(runs) - shared)
 
+    def search_short(self, words: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+        """Like ``search``, for the items under five words: the first place where all words agree."""
+        for size, items in self.short.items():
+            runs, first = shingles(words, begin, size)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64)))
+            own = np.searchsorted(first, at, side="right") - 1
+            seen = set()
+            for text, name, place in zip(own.tolist(), runs[at].tolist(), (at - first[own]).tolist()):
+                if (text, name) not in seen:
+                    seen.add((text, name))
+                    for item in items[name]:
+                        yield text, item, 1.0, place, size
+
     def search(self, words: np.ndarray, begin: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int, int]]:
         """Text, item, similarity, first word and size of the window for each pair that matches.
 
@@ -78,6 +115,7 @@ class Items:
         ``lost`` of such pairs can't reach the similarity and gets no fingerprint; and a text
         where all windows of the least size have too many needs no closer look.
         """
+        yield from self.search_short(words, begin)
         if not self.of_size or len(words) < min(self.of_size):
             return
         lost = (1 - least) / (1 + least)
@@ -120,12 +158,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, similarity: fl
     Every run of as many words as an item has is compared with it: first by SimHash fingerprint
     through a multi-index over its blocks, which finds all items within 20 of 64 bits, then by the
     exact similarity of their five-word shingles, with repeats.  Words are runs of letters and digits
-    in lower case.
+    in lower case; in scripts without spaces, such as Chinese, Japanese and Thai, each character is one.
+    Items of under five words match where a document holds exactly these words in a row.
 
     Returns ``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of the
-    window with the nearest fingerprint, one row per pair.  Null and empty texts match nothing,
-    nor do items of under five words, which can't be told from chance.  Items that repeat are
-    each reported.
+    window with the nearest fingerprint, one row per pair.  Null and empty texts match nothing.
+    Items that repeat are each reported.
     """
     schema = "doc_id long, item_id long, similarity double, first_word int, n_words int"
     documents = documents.select(F.col("doc_id").cast("long"), "text")
@@ -139,7 +177,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, similarity: fl
         def searched(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
             items = Items(ids, texts)
             for batch in batches:
-                offsets, data = buffers(pc.utf8_lower(batch.column(1)))
+                offsets, data = buffers(prepared(batch.column(1)))
                 names = batch.column(0)
                 for a, b in slices(offsets):
                     words, begin = word_hashes(

@@ -82,7 +82,7 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark):
     docs += [(20, " ".join(["start", *changed]), 1), (21, text(2000), 1), (22, None, 1), (23, "", 1), (24, "two words", 1)]
     found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string, item_id int"),
                               spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {*((i, i) for i in range(12)), (20, 11)}
+    assert {(r.doc_id, r.item_id) for r in found} == {*((i, i) for i in range(12)), (20, 11), (24, 50)}
     assert all(r.similarity >= 0.8 for r in found) and found[0].first_word == 80
 
 
@@ -103,6 +103,16 @@ def test_near_copy_of_a_passage_that_items_share(spark):
         (d, i, round(11 / 13, 6)) for d in (1, 2) for i in (1, 2)}
 
 
+def test_short_passages_and_scripts_without_spaces(spark):
+    items = [(1, "Blue whale"), (2, "长江是亚洲最长的河流，全长约六千三百公里。"), (3, "แม่น้ำเจ้าพระยาไหลผ่านกรุงเทพ"), (4, "東京"), (5, "blue")]
+    docs = [(1, "A blue, WHALE and a blue whale."), (2, "whale blue"), (3, "大家知道长江是亚洲最长的河流,全长约六千三百公里。对吗"),
+            (4, "เขาบอกว่าแม่น้ำเจ้าพระยาไหลผ่านกรุงเทพทุกวัน"), (5, "私は東京に住む"), (6, "京東"), (7, "bluewhale")]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 5), (2, 5), (3, 2), (4, 3), (5, 4)}
+    assert len(found) == 6 and {(r.first_word, r.n_words) for r in found if r.item_id in (1, 4)} == {(1, 2), (2, 2)}
+
+
 def test_curve_visits_neighbours_in_turn(spark):
     cells = spark.range(512).selectExpr("int(id % 8) a", "int(id div 8 % 8) b", "int(id div 64) c")
     path = sorted((r.i, r.a, r.b, r.c) for r in hilbert_index(cells, ["a", "b", "c"], 3, "i").collect())
