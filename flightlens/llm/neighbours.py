@@ -41,14 +41,15 @@ def longest(vectors: np.ndarray, norm: float) -> np.ndarray:
     return np.c_[scaled, rest]
 
 
-def success(hashing: Hashing, table: int, queries: np.ndarray, cells: np.ndarray, likeness: float) -> np.ndarray:
+def success(hashing: Hashing, table: int, queries: np.ndarray, cells: np.ndarray,
+            likeness: np.ndarray) -> np.ndarray:
     """Estimated chance that a neighbour of each query lies in each bucket (queries, buckets).
 
-    A neighbour's projection is normal around ``likeness`` times the query's.  ``cells`` has the
+    A neighbour's projection is normal around the query's times its ``likeness`` (one per query).  ``cells`` has the
     cell of every function for each bucket.  (The normal distribution is taken as logistic.)
     """
-    middle = likeness * (queries @ hashing.directions[table].T) + hashing.shifts[table]
-    spread = np.sqrt(max(1e-6, 1 - likeness**2))
+    middle = likeness[:, None] * (queries @ hashing.directions[table].T) + hashing.shifts[table]
+    spread = np.sqrt(np.maximum(1e-6, 1 - likeness**2))[:, None]
     low, high = cells.min(axis=0), cells.max(axis=0)
     chance = np.ones((len(queries), len(cells)))
     for f in range(cells.shape[1]):
@@ -58,37 +59,66 @@ def success(hashing: Hashing, table: int, queries: np.ndarray, cells: np.ndarray
     return chance
 
 
-def search_block(hashing: Hashing, norm: float, likeness: float, reach: float, k: int, ids: np.ndarray,
+def visited(hashing: Hashing, tables: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray,
+            likeness: np.ndarray, reach: float, least: int) -> list[np.ndarray]:
+    """Marks the buckets (queries, buckets) of each table that the queries visit.
+
+    They go in the order of estimated success until the chances add up to ``reach`` and the
+    buckets hold ``least`` rows.
+    """
+    marks = []
+    for t, (cells, bucket) in enumerate(tables):
+        chance = success(hashing, t, queries, cells, likeness)
+        order = np.argsort(-chance, axis=1)
+        sums = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
+        rows = np.cumsum(np.bincount(bucket, minlength=len(cells))[order], axis=1)
+        seen = np.zeros(chance.shape, dtype=bool)
+        more = (sums[:, :-1] < reach) | (rows[:, :-1] < least)
+        np.put_along_axis(seen, order, np.c_[np.ones(len(queries), bool), more], axis=1)
+        marks.append(seen)
+    return marks
+
+
+def products(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of some rows with a query; copying many rows would take longer than all products."""
+    return vectors[rows] @ query if len(rows) < len(vectors) // 8 else (vectors @ query)[rows]
+
+
+def search_block(hashing: Hashing, norm: float, likeness: float, reach: float, k: int, own: int, ids: np.ndarray,
                  vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple]:
     """Query id, ids and scores of the best ``k`` candidates of each query among a block of rows.
 
-    In each table a query visits buckets in the order of estimated success until their chances
-    add up to ``reach``; the tables' candidates are merged and ranked by exact inner product.
+    Buckets are first visited for neighbours of a typical ``likeness``.  Where the ``own``-th best
+    candidate is less alike than that, the query goes on for neighbours like this one.  The tables'
+    candidates are merged and ranked by exact inner product.
     """
     points = longest(vectors, norm)
     tables = []
     for t in range(len(hashing.directions)):
         cells = np.floor((points @ hashing.directions[t].T + hashing.shifts[t]) / hashing.width).astype(np.int64)
-        tables.append(np.unique(cells, axis=0, return_inverse=True))
+        cells, bucket = np.unique(cells, axis=0, return_inverse=True)
+        tables.append((cells, bucket.ravel()))
     units = np.c_[queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))]
     for at in range(0, len(queries), 256):
         part = units[at:at + 256]
-        visited = []
-        for t, (cells, _) in enumerate(tables):
-            chance = success(hashing, t, part, cells, likeness)
-            order = np.argsort(-chance, axis=1)
-            before = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
-            seen = np.zeros(chance.shape, dtype=bool)
-            np.put_along_axis(seen, order, np.c_[np.ones(len(part), bool), before[:, :-1] < reach], axis=1)
-            visited.append(seen)
+        seen = visited(hashing, tables, part, np.full(len(part), likeness), reach, k + 1)
+        candidates = lambda q: np.flatnonzero(
+            np.logical_or.reduce([marks[q][bucket] for marks, (_, bucket) in zip(seen, tables)])
+            & (ids != query_ids[at + q]))
+        reached = np.zeros(len(part))
+        for q in range(len(part)):
+            scores = products(points, candidates(q), part[q])
+            if len(scores) >= own:
+                reached[q] = max(0, np.partition(scores, len(scores) - own)[len(scores) - own])
+        low = np.flatnonzero(reached < likeness)
+        if len(low):
+            for marks, more in zip(seen, visited(hashing, tables, part[low], reached[low], reach, k + 1)):
+                marks[low] |= more
         for q in range(len(part)):
-            hit = np.zeros(len(ids), dtype=bool)
-            for seen, (_, bucket) in zip(visited, tables):
-                hit |= seen[q][bucket]
-            found = np.flatnonzero(hit & (ids != query_ids[at + q]))
+            found = candidates(q)
             query = queries[at + q]
             if len(found) > k:
-                rough = vectors[found] @ query
+                rough = products(vectors, found, query)
                 cut = np.partition(rough, len(rough) - k)[len(rough) - k]
                 found = found[rough >= cut - 1e-9 * norm * np.linalg.norm(query)]
             # Summed row by row, so that equal vectors get equal scores.
@@ -108,7 +138,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, reach:
     ``vectors`` has ``vec_id`` and ``embedding`` (an array of numbers); ``is_query`` picks the
     queries, which are compared with every other row.  Rows are dealt over blocks by a hash, each
     with its own hash tables, and every query searches all blocks; so many equal or alike vectors
-    are spread evenly.  ``reach`` is the chance with which one table finds a typical neighbour.
+    are spread evenly.  ``reach`` is the chance with which one table finds a
+    neighbour as alike as the query's farthest; a query gets ``k`` rows wherever there are as many.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the inner product in double
     precision); ties go to the smaller id.  Vectors that are null, zero, of another length than
@@ -138,6 +169,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, reach:
 
     blocks = max(LEAST_BLOCKS, -(-count // ROW_BLOCK))
     parts = -(-sizes["queries"] // QUERY_BLOCK)
+    # A block rarely holds more of a query's k neighbours than this: two deviations above the mean.
+    most = min(k, int(np.ceil(k / blocks + 2 * np.sqrt(k / blocks))))
     held = rows.select("vec_id", F.col("v").cast("array<float>").alias("v") if dict(vectors.dtypes)["embedding"]
                        == "array<float>" else "v", "is_query")
     own = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
@@ -149,7 +182,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, reach:
         found = []
         if block.num_rows and queries.num_rows:
             found = list(search_block(
-                hashing, norm, likeness, reach, k, block.column("vec_id").to_numpy(), matrix(block, "v"),
+                hashing, norm, likeness, reach, k, most, block.column("vec_id").to_numpy(), matrix(block, "v"),
                 queries.column("vec_id").to_numpy(), matrix(queries, "v")))
         joined = lambda i, t: pa.array(np.concatenate([f[i] for f in found]) if found else [], t)
         names = np.repeat([f[0] for f in found], [len(f[1]) for f in found]) if found else []

@@ -81,6 +81,23 @@ def test_neighbours_reach_recall_and_skip_bad_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).isEmpty()
 
 
+def test_neighbours_of_vectors_outside_tight_groups(spark):
+    draw = np.random.default_rng(4)
+    grouped = np.repeat(draw.normal(size=(100, 64)), 60, axis=0) + 0.05 * draw.normal(size=(6000, 64))
+    apart = np.repeat(draw.normal(size=(50, 64)), 40, axis=0) + draw.normal(size=(2000, 64))
+    points = np.r_[grouped, apart]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(rows, F.expr("vec_id >= 6000 AND vec_id % 20 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sorted(got) == list(range(6000, 8000, 20)) and all(len(v) == 20 for v in got.values())
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    right = [len(set(np.argsort(-scores[q], kind="stable")[:20]) & v) for q, v in got.items()]
+    assert np.mean(right) / 20 >= 0.9
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = before = spark.read.parquet(f"{folder}/documents.parquet").cache()
