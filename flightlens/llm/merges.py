@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Callable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
@@ -12,6 +14,8 @@ from flightlens.llm.tables import KeyTable
 from flightlens.llm.texts import CODES, Powers, mix
 
 NEVER = np.int32(2**31 - 1)
+#: Sequences of more symbols are merged one by one, with a queue of pairs.
+LONG = 1_000
 #: Pre-tokens of byte-level vocabularies: English contractions, then runs of one kind.
 BYTE_LEVEL_WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -21,7 +25,8 @@ class Merges:
     """Ranked pairs of symbols and what they merge into."""
 
     def __init__(self, left, right, merged, ranks, symbols: int):
-        self.pairs = KeyTable(19)
+        self.pairs = KeyTable(max(19, len(left).bit_length() + 1))
+        self.known: dict[int, int] = {}
         self.pairs.add(self.keys(np.asarray(left), np.asarray(right)))
         # The last entry, which -1 points to, is for pairs that never merge.
         self.merged = np.r_[merged, -1].astype(np.int32)
@@ -46,11 +51,20 @@ class Merges:
 
         ``first`` has the first symbol of each sequence, and the total; no sequence is empty.
         In each step all sequences merge their own lowest-ranked pair, at its leftmost place
-        or, where the outcome is the same, at all its places.
+        or, where the outcome is the same, at all its places.  That would take a step for each
+        pair of a long sequence, so these go through ``apply_queued``.
         """
         sequences = len(first) - 1
         left = np.arange(sequences)
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        lengths = np.diff(first)
+        if len(lengths) and lengths.max() > LONG:
+            long = lengths > LONG
+            for i in np.flatnonzero(long).tolist():
+                values = self.apply_queued(symbols[first[i]:first[i + 1]])
+                done.append((np.array([i]), np.array([len(values)]), values))
+            symbols, left = symbols[np.repeat(~long, lengths)], left[~long]
+            first = np.r_[0, np.cumsum(lengths[~long])]
         last = np.zeros(len(symbols), dtype=bool)
         last[first[1:] - 1] = True
         pairs = self.find(symbols, np.r_[symbols[1:], symbols[:1]])
@@ -96,6 +110,37 @@ class Merges:
         return out, first
 
 
+    def apply_queued(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge one sequence, its pairs waiting in a queue by rank and then by place."""
+        if not self.known:
+            used = self.pairs.values >= 0
+            self.known = dict(zip(self.pairs.keys[used].tolist(), self.pairs.values[used].tolist()))
+        known, ranks, merged = self.known, self.ranks.tolist(), self.merged.tolist()
+        size = len(symbols)
+        pairs = array("i", self.find(symbols[:-1], symbols[1:]).tolist() + [-1])
+        now, after, before = (array("i", x) for x in (symbols.tolist(), range(1, size + 1), range(-1, size - 1)))
+        queue = [ranks[pair] << 32 | i for i, pair in enumerate(pairs) if pair >= 0]
+        heapify(queue)
+        while queue:
+            entry = heappop(queue)
+            i = entry & 0xFFFFFFFF
+            pair = pairs[i]
+            if pair < 0 or ranks[pair] != entry >> 32:
+                continue
+            gone = after[i]
+            now[i], after[i], pairs[gone] = merged[pair], after[gone], -1
+            now[gone] = -1
+            if after[i] < size:
+                before[after[i]] = i
+            for at in (i, before[i]):
+                if at >= 0:
+                    pairs[at] = pair = known.get(now[at] << 32 | now[after[at]], -1) if after[at] < size else -1
+                    if pair >= 0:
+                        heappush(queue, ranks[pair] << 32 | at)
+        found = np.array(now, dtype=np.int32)
+        return found[found >= 0]
+
+
 class WordMemory:
     """Remembers what words were worked out to, a run of numbers each, by the hash of their bytes."""
 
@@ -178,27 +223,64 @@ class PieceCounter:
                 self.symbol[ord(piece)] = i
         self.merges = Merges(*map(np.array, zip(*rows)), len(self.cost))
         self.memory = WordMemory(self.work_out)
+        numbers = {p.piece: i for i, p in enumerate(model.pieces)}
+        #: Ids of the symbols that are pieces, and of the pieces that stand for single bytes.
+        self.ids = np.array([numbers[p] for p in scores], dtype=np.int32)
+        self.bytes_of = np.array([len(p.replace("▁", " ").encode()) for p in scores])
+        self.byte_ids = np.array([numbers[f"<0x{b:02X}>"] for b in range(256)], dtype=np.int32)
 
-    def work_out(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def sizes(self) -> np.ndarray:
+        """Bytes that each id stands for."""
+        sizes = np.zeros(max(self.ids.max(), self.byte_ids.max()) + 1, dtype=np.int64)
+        sizes[self.ids], sizes[self.byte_ids] = self.bytes_of, 1
+        return sizes
+
+    def merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Characters of all words, their merged symbols, and the first symbol of each word."""
         texts = [w.decode().replace(" ", "▁") for w in words]
-        symbols = self.symbol[np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)]
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        symbols, first = self.merges.apply(symbols, np.r_[0, np.cumsum(lengths)])
-        return np.add.reduceat(self.cost[symbols], first[:-1]), np.arange(len(words) + 1)
+        return chars, *self.merges.apply(self.symbol[chars], np.r_[0, np.cumsum(lengths)])
 
-    def count(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """Pieces of each text.  ``data`` has every text with one space put before it.
+    def work_out(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        _, symbols, first = self.merged(words)
+        return np.add.reduceat(self.cost[symbols], first[:-1]), np.arange(len(words) + 1)
 
-        No piece has a space after another character, so words begin where a run of spaces does.
-        """
+    @staticmethod
+    def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """No piece has a space after another character, so words begin where a run of spaces does."""
         space = data == 32
         space[1:] &= data[:-1] != 32
-        starts, begin = word_starts(data, offsets, space)
+        return word_starts(data, offsets, space)
+
+    def count(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Pieces of each text.  ``data`` has every text with one space put before it."""
+        starts, begin = self.words(offsets, data)
         counts, _ = self.memory.numbers(data, starts)
         total = np.r_[0, np.cumsum(counts)][begin]
         return np.where(np.diff(offsets) > 1, np.diff(total), 0)
 
 
+class PieceCoder(PieceCounter):
+    """Piece ids of texts under such a model."""
+
+    def work_out(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        chars, symbols, first = self.merged(words)
+        counts = self.cost[symbols]
+        spelled = symbols >= len(self.ids)
+        ids = np.repeat(self.ids[np.where(spelled, 0, symbols)], counts)
+        # Characters that are no pieces never merge, so their bytes come in the order of the text.
+        rare = chars[self.symbol[chars] >= len(self.ids)].astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(spelled, counts)] = self.byte_ids[np.frombuffer(rare, dtype=np.uint8)]
+        return ids, np.r_[0, np.cumsum(counts)][first]
+
+    def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each text, and the first id of each.  ``data`` has every text with one space put before it."""
+        starts, begin = self.words(offsets, data)
+        ids, first = self.memory.numbers(data, starts)
+        return ids, first[begin]
+
+
 class ByteLevelCoder:
     """Token ids of texts under a byte-level BPE vocabulary."""
 
@@ -218,6 +300,8 @@ class ByteLevelCoder:
         others = [b for b in range(256) if b not in plain]
         self.symbol = np.array([names[chr(b if b in plain else 256 + others.index(b))]
                                 for b in range(256)], dtype=np.int32)
+        #: A character of a name stands for one byte.
+        self.lengths = {i: len(name) for name, i in names.items()}
         self.special = {t["content"].encode(): t["id"] for t in saved["added_tokens"]}
         #: Bytes before which a space begins a pre-token, whatever stands before the space:
         #: visible ASCII and the lead bytes of letters and marks up to U+07FF.
@@ -225,6 +309,10 @@ class ByteLevelCoder:
         self.visible[33:127] = self.visible[0xC3:0xE0] = True
         self.memory = WordMemory(self.work_out)
 
+    def sizes(self) -> np.ndarray:
+        """Bytes that each id stands for."""
+        return np.array([self.lengths.get(i, 0) for i in range(max(self.lengths) + 1)])
+
     def work_out(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [], []
         for word in words:

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm.alignment import align_tokens
 from flightlens.llm.decontamination import benchmark_matches
+from flightlens.llm.divergence import quality_rules
 from flightlens.llm.languages import text_languages, train_languages
 from flightlens.llm.near_duplicates import near_duplicates
 from flightlens.llm.neighbours import nearest_neighbours
@@ -82,3 +84,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
              .select("doc_id", F.col("quality").alias("label")))
     scored = text_quality(documents, train_quality(documents, known))
     return scored.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", "predicted")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word and line counts, and whether its language's usual spread keeps it."""
+    return quality_rules(read_table(spark, folder, "documents"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens under two vocabularies, aligned, with a digest of the groups."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                           tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
