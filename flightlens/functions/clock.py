@@ -21,6 +21,28 @@ def hhmm_to_timestamp(date: Column, hhmm: Column) -> Column:
                                          date.cast("timestamp_ntz")))
 
 
+def local_clock(date: Column, hhmm: Column) -> Column:
+    """The wall-clock instant of an HHMM clock value on a date, where 2400 is the next midnight."""
+    return F.when(hhmm == 2400, F.date_add(date, 1).cast("timestamp_ntz")).otherwise(hhmm_to_timestamp(date, hhmm))
+
+
+def utc_of(local: Column, zone: Column) -> Column:
+    """UTC wall clock of a local one in a named zone.
+
+    An hour that clocks skip moves forward by the gap; of an hour that they repeat, the first counts.
+    """
+    return F.convert_timezone(zone, F.lit("UTC"), local)
+
+
+def arrival_utc(departure: Column, minutes: Column, hhmm: Column, zone: Column) -> Column:
+    """UTC instant of a local arrival clock: on the day that brings it nearest to ``departure`` (UTC)
+    plus the planned ``minutes``.  Null if any of these is."""
+    expected = F.timestamp_add("SECOND", F.round(minutes * 60).cast("int"), departure)
+    day = F.convert_timezone(F.lit("UTC"), zone, expected).cast("date")
+    instants = [utc_of(local_clock(F.date_add(day, d), hhmm), zone) for d in (-1, 0, 1)]
+    return F.least(*(F.struct(F.abs(at - expected), at.alias("at")) for at in instants))["at"]
+
+
 def floor_hour(ts: Column) -> Column:
     """Truncate a wall-clock timestamp to its hour, built from its parts (no time zone)."""
     return F.timestamp_add("HOUR", F.hour(ts), ts.cast("date").cast("timestamp_ntz"))

@@ -207,8 +207,23 @@ def stage_weather(feed: DataFrame) -> DataFrame:
     keys = ["feed_period", "IATA_code"]
     merged = merge_repeated_hours(feed.repartition(*keys), keys + ["time"], raw)
     filled = forward_fill(merged, keys, "time", raw)
-    out = [F.col("feed_period").cast("int").alias("feed_period"),
-           F.col("IATA_code").alias("Airport"), F.col("time").alias("Timestamp")]
+    return decoded(filled.withColumn("feed_period", F.col("feed_period").cast("int")), ["feed_period"])
+
+
+def weather_series(feed: DataFrame) -> DataFrame:
+    """One gap-filled and decoded series per airport, whichever feeds brought its hours.
+
+    Merged, filled and decoded as in :func:`stage_weather`, but across month ends.  An airport has
+    one row per hour, so its series grows with the years alone.
+    """
+    raw = [r for r, _, _ in WEATHER_FILL]
+    merged = merge_repeated_hours(feed.repartition("IATA_code"), ["IATA_code", "time"], raw)
+    return decoded(forward_fill(merged, ["IATA_code"], "time", raw), [])
+
+
+def decoded(filled: DataFrame, keep: list[str]) -> DataFrame:
+    """Staged names and defaults of filled measures, and the condition that the code stands for."""
+    out = [*keep, F.col("IATA_code").alias("Airport"), F.col("time").alias("Timestamp")]
     out += [F.coalesce(F.col(r), F.lit(d)).alias(s) for r, s, d in WEATHER_FILL]
     staged = filled.select(*out)
     return staged.select("*", condition_of(F.col("WeatherCode")).alias("WeatherCondition"),

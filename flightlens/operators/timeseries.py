@@ -65,6 +65,22 @@ def shift_feature_columns(n: int, measures: list[str] = MEASURES) -> list[str]:
     return [f"{m}{kind}{i}" for m in measures for i in range(1, n + 1) for kind in ("Lag", "Lead")]
 
 
+def shifts_by_time(series: DataFrame, hours: int = 2, measures: list[str] = MEASURES) -> DataFrame:
+    """Adds each measure of the airport's rows exactly 1..hours hours before and after each row.
+
+    ``series`` has one row per ``Airport`` and ``Timestamp``.  Where the hour is missing, the value is
+    null and not that of the nearest row.
+    """
+    row = "named_struct(" + ", ".join(f"'{m}', `{m}`" for m in measures) + ")"
+    frames = {f"{kind}{i}": f"INTERVAL '{i}' HOUR {side}" for kind, side in (("Lag", "PRECEDING"), ("Lead", "FOLLOWING"))
+              for i in range(1, hours + 1)}
+    found = series.selectExpr("*", *(
+        f"first({row}) OVER (PARTITION BY Airport ORDER BY Timestamp RANGE BETWEEN {at} AND {at}) AS `_{name}`"
+        for name, at in frames.items()))
+    order = [f"Lag{i}" for i in range(hours, 0, -1)] + [f"Lead{i}" for i in range(1, hours + 1)]
+    return found.select(*series.columns, *(F.col(f"_{name}.{m}").alias(f"{m}{name}") for m in measures for name in order))
+
+
 # Centred rolling statistics: kind -> measures it applies to.
 ROLLING_STATS: list[tuple[str, list[str]]] = [
     ("Mean7", ["Temperature", "DewPoint", "Humidity", "WindSpeed", "Pressure"]),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators import dimensions, enrich, staging
+from flightlens.operators import dimensions, enrich, staging, timeseries
 from flightlens.sources import tables
 
 
@@ -25,6 +25,15 @@ def staged_weather(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_weather(tables.airport_weather(spark, root))
 
 
+def weather_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """One weather series per airport over all feeds, with shifts by clock time."""
+    return timeseries.shifts_by_time(staging.weather_series(tables.airport_weather(spark, root)))
+
+
+def airport_zones(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "airport_zones")
+
+
 def matched_flights(spark: SparkSession, root: str) -> DataFrame:
     return enrich.weather_matched_flights(staged_flights(spark, root), staged_weather(spark, root))
 

@@ -3,7 +3,8 @@
 The dashboard table is Parquet partitioned by the month of ``FlightDate``
 (``flight_month`` = yyyymm) and clustered by airline, cities and departure condition.
 Every load replaces whole month partitions, so a rerun after a stop never duplicates a
-month, and the load cursor is always read back from the table itself.
+month, and the load cursor is always read back from the table itself.  A first load of all
+months shows whole or not at all.
 """
 
 from __future__ import annotations
@@ -46,11 +47,7 @@ def rewrite_staged_period(spark: SparkSession, root: str, staged_path: str, peri
 
     A month whose records are gone becomes an empty partition.
     """
-    rows = staged_period(spark, root, period)
-    if rows.isEmpty():
-        sinks.write_empty_partition(rows, staged_path, "file_period", period)
-    else:
-        sinks.write_partitions(rows, staged_path, ["file_period"])
+    sinks.write_partition(staged_period(spark, root, period), staged_path, "file_period", period)
     return read_staged(spark, staged_path)
 
 
@@ -65,13 +62,13 @@ def write_staged(spark: SparkSession, root: str, staged_path: str) -> None:
 
 
 def write_staged_weather(spark: SparkSession, root: str, path: str, period: int) -> None:
-    sinks.write_partitions(staged_weather_period(spark, root, period), path, ["feed_period"])
+    sinks.write_partition(staged_weather_period(spark, root, period), path, "feed_period", period)
 
 
 def write_quarantine(spark: SparkSession, root: str, path: str, period: int) -> None:
     """Write a month's raw flight rows that fail a check, with the first failed check."""
     raw = tables.flight_records(spark, root).filter(F.col("file_period") == period)
-    sinks.write_partitions(staging.flight_record_checks(raw, inputs.airlines(spark, root)), path, ["file_period"])
+    sinks.write_partition(staging.flight_record_checks(raw, inputs.airlines(spark, root)), path, "file_period", period)
 
 
 def check_dashboard(rows: DataFrame) -> DataFrame:
@@ -95,20 +92,24 @@ def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
     return t.select(*DASHBOARD_COLUMNS)
 
 
+def write_dashboard(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Check the rows and write them as a whole new table; after a stop, run it again."""
+    check_dashboard(rows)
+    sinks.write_whole(spark, path, lambda: sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER))
+    return read_dashboard(spark, path)
+
+
 def init_dashboard_table(spark: SparkSession, root: str, path: str) -> tuple[bool, DataFrame]:
     """First load of the dashboard table; refused when the target already holds rows.
 
     Returns whether the load ran, and the table afterwards.  A refused load leaves the
-    table exactly as it was and is logged.
+    table exactly as it was and is logged.  What a stopped first load left is no obstacle.
     """
     if sinks.table_has_rows(spark, path):
         log.warning("dashboard table %s already holds rows; first load refused", path)
         return False, read_dashboard(spark, path)
     shared_dir(spark)
-    rows = inputs.dashboard(spark, root).checkpoint()
-    check_dashboard(rows)
-    sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
-    return True, read_dashboard(spark, path)
+    return True, write_dashboard(spark, inputs.dashboard(spark, root).checkpoint(), path)
 
 
 def dashboard_rows_for_period(spark: SparkSession, root: str, period: int) -> DataFrame:
@@ -122,10 +123,12 @@ def append_dashboard_period(spark: SparkSession, root: str, path: str, period: i
     Rows of other months stay; running twice gives the same table as running once.  A month
     without dashboard rows becomes an empty partition, which marks it as loaded.
     """
+    if sinks.unfinished(spark, path):
+        raise RefusedLoad(f"the first load of {path} was stopped; run it again before adding months")
     shared_dir(spark)
     rows = dashboard_rows_for_period(spark, root, period).checkpoint()
     if rows.isEmpty():
-        sinks.write_empty_partition(rows, path, PARTITION, period)
+        sinks.write_partition(rows, path, PARTITION, period)
         return read_dashboard(spark, path)
     check_dashboard(rows)
     sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
@@ -142,11 +145,14 @@ def correct_dashboard_history(spark: SparkSession, root: str, path: str) -> Data
     shared_dir(spark)
     raw, feed = tables.flight_records(spark, root), tables.airport_weather(spark, root)
     records = staging.corrected_records(raw)
-    if sinks.table_has_rows(spark, path):
+    loaded = sinks.table_has_rows(spark, path)
+    if loaded:
         months = [r["month"] for r in staging.changed_months(raw).collect()]
         records, feed = records.filter(F.col("file_period").isin(months)), feed.filter(F.col("feed_period").isin(months))
     rows = enrich.build_dashboard(staging.stage_flights(records, inputs.airlines(spark, root)),
                                   staging.stage_weather(feed)).checkpoint()
+    if not loaded:
+        return write_dashboard(spark, rows, path)
     sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
     return read_dashboard(spark, path)
 
@@ -162,8 +168,7 @@ def build_dashboard_from_stations(spark: SparkSession, root: str, base: str) ->
     feed = tables.bind_by_name(observed.withColumnRenamed("period", "feed_period"), tables.AIRPORT_WEATHER_TYPES)
     sinks.write_partitions(staging.stage_weather(feed), f"{base}/weather", ["feed_period"])
     rows = enrich.build_dashboard(inputs.staged_flights(spark, root), spark.read.parquet(f"{base}/weather")).checkpoint()
-    sinks.write_clustered(_with_partition(rows), f"{base}/dashboard", PARTITION, CLUSTER)
-    return read_dashboard(spark, f"{base}/dashboard")
+    return write_dashboard(spark, rows, f"{base}/dashboard")
 
 
 def load_cursor(spark: SparkSession, root: str, path: str) -> int:

@@ -167,3 +167,8 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def area_under_pr(spark: SparkSession, root: str) -> DataFrame:
     return metrics.area_under_pr_frame(inputs.stand_in_prediction(inputs.dashboard(spark, root)))
+
+
+def recent_delay_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Delay rates of each flight's airports, airline and route over the four weeks before it."""
+    return features.recent_delay_rates(inputs.matched_flights(spark, root))

@@ -27,6 +27,11 @@ def wide_shift_features(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.shift_features(timeseries.month_rows(inputs.staged_weather(spark, root)), n=3)
 
 
+def weather_shifts_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """Weather of the hours before and after each airport hour, across missing hours and month ends."""
+    return inputs.weather_by_time(spark, root)
+
+
 def rolling_weather_stats(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.rolling_stats(timeseries.month_rows(inputs.staged_weather(spark, root)))
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.session import path_exists
 
+#: Marks of a whole table's first load; Spark's readers pass over such names.
+BEGUN, DONE = "_first_load_begun", "_first_load_done"
+
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
@@ -18,16 +23,39 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_empty_partition(df: DataFrame, path: str, column: str, value: int) -> None:
-    """Replace one partition by one without rows; ``df`` gives the table's columns.
+def write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Replace one partition by ``df``, whose rows all belong there.
 
-    Dynamic overwrite leaves a partition that gets no rows as it was, so it is written by name.
+    Dynamic overwrite leaves a partition that gets no rows as it was; written by name, a
+    partition without rows becomes empty.
     """
-    df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
+def _mark(spark: SparkSession, path: str, name: str) -> None:
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
+    file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(file, True).close()
+
+
+def write_whole(spark: SparkSession, path: str, write: Callable[[], None]) -> None:
+    """Run ``write``, which fills an empty table, so that readers see all of it or nothing.
+
+    Many partitions can't be published in one step, but a file can: the table counts as empty
+    from the first mark (see :func:`unfinished`) until the second.  After a stop, run it again.
+    """
+    _mark(spark, path, BEGUN)
+    write()
+    _mark(spark, path, DONE)
+
+
+def unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether a first load of the table was stopped or still runs."""
+    return path_exists(spark, f"{path.rstrip('/')}/{BEGUN}") and not path_exists(spark, f"{path.rstrip('/')}/{DONE}")
 
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
+    if not path_exists(spark, path) or unfinished(spark, path):
         return None
     try:
         return spark.read.parquet(path)
@@ -67,7 +95,7 @@ def latest_partition(spark: SparkSession, path: str, column: str) -> int | None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(conf)
-    if not fs.exists(root):
+    if not fs.exists(root) or unfinished(spark, path):
         return None
     best = None
     prefix = f"{column}="

@@ -59,5 +59,5 @@ def test_forecast_condition_crosswalk(spark):
 def test_holiday_expression_matches_calendar(spark):
     df = spark.sql("SELECT explode(sequence(DATE'1999-06-01', DATE'2030-06-30', INTERVAL 1 DAY)) AS d")
     got = {r.d for r in df.filter(is_holiday(F.col("d"))).collect()}
-    assert got == set(federal_holidays())
+    assert got == set(federal_holidays(1999, 2031, dt.date(1999, 6, 1), dt.date(2030, 6, 30)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightlens.operators import staging
@@ -28,6 +29,27 @@ def test_first_load_then_refusal(spark, sf0001, tmp_path):
     assert not ran_again and after.count() == before
 
 
+@pytest.mark.parametrize("load", [lambda *a: loads.init_dashboard_table(*a)[1], loads.correct_dashboard_history])
+def test_a_stopped_first_load_shows_nothing_and_can_be_repeated(spark, sf0001, tmp_path, monkeypatch, load):
+    path, write = str(tmp_path / "dashboard"), sinks.write_clustered
+
+    def stopped(rows, *rest):
+        write(rows.where("flight_month < 202401"), *rest)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks, "write_clustered", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        load(spark, sf0001, path)
+    monkeypatch.undo()
+    assert not spark.read.parquet(path).isEmpty() and loads.read_dashboard(spark, path).isEmpty()
+    assert loads.load_cursor(spark, sf0001, path) == 202311
+    with pytest.raises(loads.RefusedLoad):
+        loads.append_dashboard_period(spark, sf0001, path, 202402)
+    table = load(spark, sf0001, path)
+    assert same(table, load(spark, sf0001, str(tmp_path / "another")))
+    assert loads.load_cursor(spark, sf0001, path) == 202403
+
+
 def test_append_twice_equals_once(spark, sf0001, tmp_path):
     path = str(tmp_path / "dashboard")
     periods = sorted(r[0] for r in tables.flight_records(spark, sf0001).select("file_period").distinct().collect())
@@ -161,3 +183,16 @@ def test_a_month_that_became_empty_is_emptied(spark, sf0001, tmp_path):
     assert after.where("Month = 12").isEmpty() and after.count() == before > 0
     rows = loads.rewrite_staged_period(spark, root, staged, 202312)
     assert rows.where("file_period = 202312").isEmpty() and not rows.isEmpty()
+
+
+def test_months_without_rows_clear_staged_weather_and_quarantine(spark, sf0001, tmp_path):
+    weather, quarantine = str(tmp_path / "weather"), str(tmp_path / "quarantine")
+    for period in (202311, 202312):
+        loads.write_staged_weather(spark, sf0001, weather, period)
+        loads.write_quarantine(spark, sf0001, quarantine, period)
+    no_weather = without(spark, sf0001, tmp_path / "a", "airport_weather", "feed_period = 202312")
+    no_flights = without(spark, sf0001, tmp_path / "b", "flight_records", "file_period = 202312")
+    loads.write_staged_weather(spark, no_weather, weather, 202312)
+    loads.write_quarantine(spark, no_flights, quarantine, 202312)
+    for path, column in ((weather, "feed_period"), (quarantine, "file_period")):
+        assert [r[0] for r in spark.read.parquet(path).select(column).distinct().collect()] == [202311]
