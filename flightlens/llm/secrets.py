@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from base64 import b64decode
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -71,8 +71,8 @@ class Layer:
         texts, parts, size, at = [], [], 0, 0
         for start, end, decoded in [*found, (len(self.text), len(self.text), "")]:
             if start > at:
-                for a, b in zip([at, *[s for s in self.starts if at < s < start]],
-                                [*[s for s in self.starts if at < s < start], start]):
+                between = self.starts[bisect_right(self.starts, at):bisect_left(self.starts, start)]
+                for a, b in zip([at, *between], [*between, start]):
                     own = self.parts[bisect_right(self.starts, a) - 1]
                     parts.append((size, *self.origin(a, b), own[3]))
                     size += b - a

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import random
 import textwrap
 import urllib.parse
@@ -131,3 +132,67 @@ def test_shards_have_even_rows_and_gapless_slots(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert {r.doc_id: r.size for r in found}[8] == 17 and {r.doc_id: r.text_crc32 for r in found}[0] == 0
     assert curve_shards(spark.createDataFrame([], schema), ["source", "size"]).isEmpty()
+
+
+def test_plain_secrets_equal_a_scan_by_hand(spark):
+    draw = random.Random(9)
+    # Invented pieces around the least lengths of each kind.
+    pieces = ["password", "PassWd", "api_key", "apikey", "token", "=", ": ", " = '", "\"", "abc12", "abc123", "x.y/z+=", "AKIA" + "B" * 15,
+              "AKIA" + "B" * 16, "akia" + "b" * 20, "ab12" * 5 + "abc", "ab12" * 6, "é", " ", "\n", "K", "ſ"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 40))) for _ in range(400)] + [None, ""]
+    letters = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+
+    def assigned(text: str, at: int) -> int:
+        """End of the assignment that begins at ``at``, or 0."""
+        low = "".join(c.lower() if c.isascii() else c for c in text)
+        word = next((w for w in ("password", "passwd", "secret", "token", "api_key", "apikey") if low.startswith(w, at)), None)
+        if not word:
+            return 0
+        i = at + len(word)
+        i += text[i:i + 1] in ("'", '"')
+        i += len(text[i:]) - len(text[i:].lstrip(" "))
+        if text[i:i + 1] not in (":", "="):
+            return 0
+        i += 1
+        i += len(text[i:]) - len(text[i:].lstrip(" "))
+        i += text[i:i + 1] in ("'", '"')
+        end = i
+        while text[end:end + 1] in letters and end < len(text):
+            end += 1
+        return end if end > i else 0
+
+    def run(text: str, at: int, allowed: str, head: str, least: int) -> int:
+        end = at + len(head)
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end if text.startswith(head, at) and end - at >= least else 0
+
+    def spans(text: str) -> list[tuple[int, int, int]]:
+        upper, found = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", []
+        for kind, ends in enumerate((lambda i: assigned(text, i), lambda i: run(text, i, upper, "AKIA", 20),
+                                     lambda i: run(text, i, "0123456789abcdef", "", 24))):
+            at = 0
+            while at < len(text):
+                end = ends(at)
+                if end and (kind or len(value_of(text[at:end])) >= 6):
+                    found.append((at, kind, end))
+                at = end or at + 1
+        return sorted(found)
+
+    def value_of(match: str) -> str:
+        sign = min(i for i in (match.find(":"), match.find("=")) if i >= 0)
+        return match[sign + 1:].lstrip(" ").removeprefix("'").removeprefix('"')
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in secret_spans(rows).collect():
+        want = spans(texts[r.doc_id] or "")
+        named = ",".join(f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in want)
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(k == kind for _, k, _ in want) for kind in range(3)), texts[r.doc_id]
+        assert r.base_sha256 == hashlib.sha256(named.encode()).hexdigest()
+
+
+def test_long_text_full_of_escapes(spark):
+    escaped = "".join(f"\\u{ord(c):04x}" for c in SECRET)
+    text = "%41 b\\u0043 " * 60_000 + escaped
+    row = secret_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.spans == f"assign:{len(text) - len(escaped)}:{len(text)}"
