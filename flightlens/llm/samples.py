@@ -23,3 +23,10 @@ def labelled(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """``text`` and ``label`` of about ``rows`` documents; ``labels`` has ``doc_id`` and ``label``."""
     chosen = sampled(labels.where("label IS NOT NULL AND doc_id IS NOT NULL"), rows)
     return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+
+
+def excerpts(text: Column, pieces: int, length: int) -> Column:
+    """The whole text, or of a longer one ``pieces`` parts of ``length`` characters, evenly from start to end."""
+    step = (F.length(text) - length) / (pieces - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(length)))
+    return F.when(F.length(text) > pieces * length, parts).otherwise(F.array(F.coalesce(text, F.lit(""))))

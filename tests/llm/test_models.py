@@ -39,6 +39,30 @@ def test_quality_of_held_out_texts(spark, larger):
     assert right[0] > 0.85 and right[1] > 0.97
 
 
+def test_quality_scores_each_text_by_itself(spark):
+    from flightlens.llm.quality import CHUNK, FILTERS, STEP, WIDTH, QualityModel
+    draw = np.random.default_rng(3)
+    model = QualityModel(draw.normal(0, 1, (WIDTH, 256, FILTERS)), draw.normal(0, 1, FILTERS), 0.3)
+    # Invented texts of lengths around those of a chunk and half a chunk.
+    texts = ["".join(map(chr, draw.integers(32, 300, n))) for n in (1, 5, 100, STEP, STEP + 1, CHUNK, CHUNK + 1, 1_000, 5_000)]
+
+    def plainly(text: str) -> float:
+        data = text.encode()
+        starts = range(0, max(1, len(data) - STEP), STEP)
+        chances = []
+        for start in starts:
+            places = range(start, min(start + CHUNK, len(data)))
+            highest = [max(sum(model.filters[k, data[i + k] if i + k < len(data) else 0, f] for k in range(WIDTH)) for i in places)
+                       for f in range(FILTERS)]
+            chances.append(np.tanh(highest) @ model.weights)
+        return 1 / (1 + np.exp(-np.mean(chances) - model.bias))
+
+    rows = list(enumerate(texts))
+    for order in (rows, rows[::-1], rows[4:] + rows[:4]):
+        found = text_quality(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), model).collect()
+        assert [r.score for r in found] == [pytest.approx(plainly(text), abs=1e-9) for _, text in order]
+
+
 def test_toxicity_of_held_out_texts(spark, larger):
     docs, labels = (spark.read.parquet(f"{larger}/{t}.parquet") for t in ("documents", "labels"))
     model = train_severity(docs, labels.where(~held_out("doc_id", 4, 2)))
