@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.samples import labelled
+from flightlens.llm.samples import excerpts, labelled
 from flightlens.llm.texts import AT_PUNCTUATION, CODES, Powers, buffers, mix, slices, word_spans
 
 #: Words of one chain; longer texts are read as several.
@@ -56,8 +56,11 @@ def emissions(model: LanguageModel, buckets: np.ndarray, trigrams: np.ndarray, s
     return scores + (sums[spans[:, 1]] - sums[spans[:, 0]]) / counts
 
 
-def marginals(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Chance of each label at each place of each chain (chains, places, labels), forward-backward."""
+def marginals(scores: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Chance of each label at each place of each chain (chains, places, labels), forward-backward.
+
+    Places from a chain's length on are empty and take no part.
+    """
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
     step = np.exp(moves - moves.max())
     forward, back = np.empty_like(local), np.ones_like(local)
@@ -67,19 +70,21 @@ def marginals(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
         forward[:, t] = now / now.sum(axis=1, keepdims=True)
     for t in reversed(range(local.shape[1] - 1)):
         now = (back[:, t + 1] * local[:, t + 1]) @ step.T
-        back[:, t] = now / now.sum(axis=1, keepdims=True)
+        back[:, t] = np.where((t < lengths - 1)[:, None], now / now.sum(axis=1, keepdims=True), 1.0)
     both = forward * back
     return both / both.sum(axis=2, keepdims=True)
 
 
-def train_languages(documents: DataFrame, languages: DataFrame, rows: int = 1_500, words: int = 192,
-                    turns: int = 6, rate: float = 0.3) -> LanguageModel:
+def train_languages(documents: DataFrame, languages: DataFrame, rows: int = 1_500, pieces: int = 4,
+                    length: int = 400, turns: int = 6, rate: float = 0.3) -> LanguageModel:
     """Fit a model on about ``rows`` texts; ``languages`` has ``doc_id`` and the string ``label``.
 
-    ``words`` words from the middle of each text are dealt out in runs of random length, so that
-    chains change between languages as code-switched text does.
+    Of a longer text, ``pieces`` parts of ``length`` characters from its start to its end are
+    learned from, and only these are gathered.  Words are dealt out in runs of random length, so
+    that chains change between languages as code-switched text does.
     """
-    sample = labelled(documents, languages, rows).toArrow().combine_chunks()
+    parts = F.array_join(excerpts(F.col("text"), pieces, length), " ")
+    sample = labelled(documents, languages, rows).select(parts.alias("text"), "label").toArrow().combine_chunks()
     texts = pc.utf8_lower(pc.fill_null(sample.column("text").combine_chunks(), ""))
     names = sample.column("label").to_pylist()
     labels = sorted(set(names))
@@ -94,8 +99,6 @@ def train_languages(documents: DataFrame, languages: DataFrame, rows: int = 1_50
         lists.append(trigrams)
         for row in range(a, b):
             first, last = begin[row - a], begin[row - a + 1]
-            first += max(0, last - first - words) // 2
-            last = min(last, first + words)
             while first < last:
                 end = min(last, first + int(draw.integers(4, 40)))
                 buckets.append(own[first:end])
@@ -127,7 +130,7 @@ def train_languages(documents: DataFrame, languages: DataFrame, rows: int = 1_50
             scores = sum(model.words[buckets[at, k]] for k in range(buckets.shape[1]))
             for k in range(size):
                 scores[:, k] += np.bincount(owner, model.trigrams[tri, k], len(at)) / lengths
-            chance = marginals(scores.reshape(-1, CHAIN, size), model.moves)
+            chance = marginals(scores.reshape(-1, CHAIN, size), model.moves, np.full(len(part), CHAIN))
             right = np.eye(size)[truth[at]].reshape(chance.shape)
             miss = (right - chance).reshape(-1, size)
             by_word, by_trigram = np.zeros_like(model.words), np.zeros_like(model.trigrams)
@@ -165,7 +168,11 @@ def text_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 place = np.arange(begin[-1]) + np.repeat(first[:-1] * CHAIN - begin[:-1], counts)
                 scores = np.zeros((first[-1] * CHAIN, size))
                 scores[place] = emissions(model, buckets, trigrams, spans)
-                chance = marginals(scores.reshape(-1, CHAIN, size), model.moves).reshape(-1, size)[place]
+                # Only a text's last chain may be shorter.
+                lengths = np.full(first[-1], CHAIN)
+                full = counts > 0
+                lengths[first[1:][full] - 1] = (counts[full] - 1) % CHAIN + 1
+                chance = marginals(scores.reshape(-1, CHAIN, size), model.moves, lengths).reshape(-1, size)[place]
                 owner = np.repeat(np.arange(b - a), counts)
                 shares = np.stack([np.bincount(owner, chance[:, k], b - a) for k in range(size)], axis=1)
                 shares = shares / np.maximum(counts, 1)[:, None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flightlens.llm import queries
-from flightlens.llm.languages import text_languages, train_languages
+from flightlens.llm.languages import marginals, text_languages, train_languages
 from flightlens.llm.neighbours import nearest_neighbours
 from flightlens.llm.quality import text_quality, train_quality
 from flightlens.llm.samples import held_out
@@ -31,6 +32,19 @@ def test_languages_of_held_out_texts(spark, larger):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_label_chances_equal_a_sum_over_all_sequences():
+    draw = np.random.default_rng(4)
+    scores, moves, lengths = draw.normal(0, 2, (4, 5, 3)), draw.normal(0, 2, (3, 3)), np.array([1, 3, 4, 5])
+    found = marginals(scores, moves, lengths)
+    for chain, length in enumerate(lengths):
+        want = np.zeros((length, 3))
+        for labels in itertools.product(range(3), repeat=int(length)):
+            weight = np.exp(sum(scores[chain, t, k] for t, k in enumerate(labels)) + sum(moves[a, b] for a, b in zip(labels, labels[1:])))
+            for t, k in enumerate(labels):
+                want[t, k] += weight
+        assert found[chain, :length] == pytest.approx(want / want.sum(axis=1, keepdims=True))
+
+
 def test_quality_of_held_out_texts(spark, larger):
     labels = spark.read.parquet(f"{larger}/labels.parquet")
     found = queries.document_quality(spark, larger).join(labels, "doc_id").where("held_out")
