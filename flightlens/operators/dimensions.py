@@ -144,6 +144,33 @@ def nearest_stations(airports: DataFrame, stations: DataFrame, k: int = 5,
     return resolved
 
 
+def airport_positions(registry: DataFrame, stations: DataFrame, country: str = "USA",
+                      patches: list[tuple[str, float, float]] = AIRPORT_COORDINATE_PATCHES) -> DataFrame:
+    """One real position per airport, and whether summed duplicates gave it the wrong weather station.
+
+    The position is that of the first registry line with coordinates that are not both 0, else the
+    patch for the code, else null.  ``station_id`` is the station nearest to it and
+    ``used_station_id`` the one nearest to the coordinates of :func:`clean_airports`;
+    ``station_wrong`` is null where either is.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    located = lat.isNotNull() & lon.isNotNull() & ((lat != 0) | (lon != 0))
+    first = (parse_airport_registry(registry).filter(F.col("iata").isNotNull() & (F.col("country") == country))
+             .groupBy(F.col("iata").alias("IATA_code"))
+             .agg(F.count("*").alias("records"),
+                  F.min_by(F.struct(lat, lon), F.when(located, F.col("line_no"))).alias("at")))
+    patched = registry.sparkSession.createDataFrame(patches, "IATA_code string, patch_lat double, patch_lon double")
+    positions = first.join(F.broadcast(patched), "IATA_code", "left").select(
+        "IATA_code", "records", F.coalesce("at.latitude", "patch_lat").alias("Latitude"),
+        F.coalesce("at.longitude", "patch_lon").alias("Longitude"))
+    nearest = nearest_stations(positions.filter(F.col("Latitude").isNotNull()), stations, k=1)
+    used = nearest_stations(clean_airports(registry, country, patches), stations, k=1)
+    return (positions.join(nearest.select("IATA_code", "station_id", "distance_km"), "IATA_code", "left")
+            .join(used.select("IATA_code", F.col("station_id").alias("used_station_id")), "IATA_code", "left")
+            .select("IATA_code", "records", "Latitude", "Longitude", "station_id", "distance_km", "used_station_id",
+                    (F.col("station_id") != F.col("used_station_id")).alias("station_wrong")))
+
+
 def observation_periods(obs: DataFrame, pad_hours: int = 3) -> DataFrame:
     """Tag each observation with every month whose padded window contains it.
 

@@ -25,6 +25,12 @@ def nearest_stations(spark: SparkSession, root: str) -> DataFrame:
     return inputs.nearest_stations(spark, root)
 
 
+def airport_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Real airport positions, and the airports whose weather came from the wrong station."""
+    return dimensions.airport_positions(tables.read_table(spark, root, "airport_registry"),
+                                        tables.read_table(spark, root, "weather_stations"))
+
+
 def airport_observations(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.airport_observations(inputs.nearest_stations(spark, root),
                                            tables.station_hourly(spark, root))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -157,6 +159,46 @@ def score_latest_month(spark: SparkSession, root: str) -> DataFrame:
     return score_saved(spark, path, rows.filter(F.col("file_period") == latest))
 
 
+def retrain(rows: DataFrame, folder: str, params: dict | None = None) -> DataFrame:
+    """Train with and without the newest full month, compare on the latest one, and promote the better.
+
+    The champion learns from the months before the last two, the challenger from all but the last.
+    Both are saved in a new folder below ``folder``; the challenger serves if its area under the
+    precision-recall curve on the last month is larger, else the champion does.  Promotions are
+    only ever added, in one step each, so :func:`serving_model` finds a whole model at any time.
+    """
+    spark = rows.sparkSession
+    months = [r[0] for r in rows.select("file_period").distinct().orderBy("file_period").collect()]
+    if len(months) < 3:
+        raise ValueError(f"retraining needs three months of flights, found {len(months)}")
+    latest = rows.filter(F.col("file_period") == months[-1])
+    base, results = f"{folder}/{months[-1]}-{uuid.uuid4().hex[:12]}", []
+    for name, known in (("champion", months[:-2]), ("challenger", months[:-1])):
+        fit_before(rows, known[-1] + 1, f"{base}/{name}", params)
+        scored = score_saved(spark, f"{base}/{name}", latest).select("label", "prediction", "probability").checkpoint()
+        found = metrics.classification_metrics(scored).first()
+        results.append((name, known[0], known[-1], rows.filter(F.col("file_period") <= known[-1]).count(), found["rows"],
+                        found["precision"], found["recall"], found["f2"], metrics.area_under_pr(scored, "probability")))
+    champion, challenger = (r[-1] or 0.0 for r in results)
+    serving = "challenger" if challenger > champion else "champion"
+    (spark.range(1).select(F.lit(f"{base}/{serving}").alias("path"), F.current_timestamp().alias("promoted_at"))
+     .write.mode("append").parquet(f"{folder}/promotions"))
+    return spark.createDataFrame(
+        [(*r, r[0] == serving) for r in results],
+        "model string, first_period int, last_period int, train_rows long, test_rows long, precision double, "
+        "recall double, f2 double, pr_area double, serving boolean")
+
+
+def serving_model(spark: SparkSession, folder: str) -> str:
+    """Path of the model promoted last by :func:`retrain`."""
+    return spark.read.parquet(f"{folder}/promotions").agg(F.max_by("path", "promoted_at")).first()[0]
+
+
+def retrain_and_promote(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retraining on all flights, with both models in a new folder."""
+    return retrain(training_rows(spark, root), scratch_path(spark, "retrained"))
+
+
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.confusion_matrix(inputs.stand_in_prediction(inputs.dashboard(spark, root)))
 

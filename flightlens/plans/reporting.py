@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators import enrich, reports
+from flightlens.operators import drift, enrich, reports
 from flightlens.plans import inputs
 
 
@@ -124,3 +124,8 @@ def airport_month_weather(spark: SparkSession, root: str) -> DataFrame:
     """Monthly weather summary per airport from the in-month staged weather."""
     from flightlens.operators import timeseries
     return reports.airport_month_weather(timeseries.month_rows(inputs.staged_weather(spark, root)))
+
+
+def model_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the latest month differs from all earlier ones in each model input."""
+    return drift.input_drift(inputs.dashboard(spark, root))

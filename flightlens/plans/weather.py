@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlens.operators import dimensions, quality, staging, timeseries
+from flightlens.functions.clock import period_of
+from flightlens.operators import archive, dimensions, quality, staging, timeseries
 from flightlens.operators.staging import MEASURES
 from flightlens.plans import inputs
-from flightlens.sources import tables
+from flightlens.session import scratch_path
+from flightlens.sources import sinks, tables
 
 
 def stage_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -58,3 +61,18 @@ def weather_gap_report(spark: SparkSession, root: str) -> DataFrame:
 def station_month_coverage(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.station_month_coverage(tables.read_table(spark, root, "weather_stations"),
                                              tables.station_hourly(spark, root))
+
+
+def write_repaired_archive(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the weather of every airport and hour at ``path``, partitioned by month, and return it."""
+    rows = archive.repair_weather(tables.airport_weather(spark, root), inputs.airports(spark, root),
+                                  inputs.nearest_stations(spark, root), tables.station_hourly(spark, root))
+    months = rows.withColumn("month", period_of(F.col("Timestamp"))).checkpoint()
+    sinks.write_clustered(months, path, "month", ["Airport", "Timestamp"])
+    # An archive without rows has no files to take a schema from.
+    return spark.read.schema(months.schema).parquet(path).select(*rows.columns)
+
+
+def repair_weather_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The weather archive without holes, in a new table."""
+    return write_repaired_archive(spark, root, scratch_path(spark, "weather-archive"))

@@ -74,3 +74,18 @@ def test_station_fallback_skips_stations_without_rows(spark):
               for r in dimensions.station_fallback_report(airports, cands, obs).collect()}
     assert report == {("AAA", 202401): (2, "S2", 2), ("AAA", 202402): (1, "S1", 1),
                       ("BBB", 202401): (None, None, 0), ("BBB", 202402): (1, "S1", 1)}
+
+
+def test_positions_show_stations_chosen_by_summed_coordinates(spark):
+    lines = [registry_line("AAA", "0.000", "0.000"), registry_line("AAA", "40.000", "-70.000"),
+             registry_line("BBB", "30.0", "-80.0"), registry_line("BBB", "31.0", "-80.0"),
+             registry_line("ABY", "0.0", "0.0"), registry_line("NIL", "x", "1.0"), registry_line("FOR", "1", "1", "PERU")]
+    reg = spark.createDataFrame(list(enumerate(lines)), "line_no long, record string")
+    stations = spark.createDataFrame([("S1", 40.0, -71.0), ("S2", 30.0, -80.0), ("S3", 61.0, -160.0), ("S4", 36.0, -86.0)],
+                                     "station_id string, latitude double, longitude double")
+    got = {r.IATA_code: r for r in dimensions.airport_positions(reg, stations).collect()}
+    assert {code: (r.records, r.Latitude, r.Longitude, r.station_id, r.used_station_id, r.station_wrong)
+            for code, r in got.items()} == {
+        "AAA": (2, 40.0, -70.0, "S1", "S1", False), "BBB": (2, 30.0, -80.0, "S2", "S3", True),
+        "ABY": (1, 36.0, -86.0, "S4", "S4", False), "NIL": (1, None, None, None, got["NIL"].used_station_id, None)}
+    assert abs(got["AAA"].distance_km - haversine((40.0, -70.0), (40.0, -71.0))) < 1e-6

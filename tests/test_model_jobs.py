@@ -63,6 +63,23 @@ def test_latest_month_is_scored_by_what_came_before(spark, rows, tmp_path):
     assert flipped.label.sum() == len(scored) - scored.label.sum()
 
 
+def test_retraining_promotes_the_better_model(spark, rows, tmp_path):
+    months = sorted(r[0] for r in rows.select("file_period").distinct().collect())
+    folder = str(tmp_path / "models")
+    found = {r.model: r for r in model.retrain(rows, folder, {"maxIter": 3}).collect()}
+    champion, challenger = found["champion"], found["challenger"]
+    assert (champion.first_period, champion.last_period) == (months[0], months[-3])
+    assert (challenger.first_period, challenger.last_period) == (months[0], months[-2])
+    assert challenger.train_rows == rows.where(F.col("file_period") < months[-1]).count() > champion.train_rows
+    assert champion.test_rows == challenger.test_rows == rows.where(F.col("file_period") == months[-1]).count()
+    assert challenger.serving == (challenger.pr_area > champion.pr_area) != champion.serving
+    path = model.serving_model(spark, folder)
+    assert path.endswith("challenger" if challenger.serving else "champion")
+    assert model.score_saved(spark, path, rows.limit(5)).count() == 5
+    with pytest.raises(ValueError, match="three months"):
+        model.retrain(rows.where(F.col("file_period") >= months[-2]), folder)
+
+
 def test_search_marks_the_trial_with_the_best_recall(rows, monkeypatch):
     monkeypatch.setattr(train, "candidate_params", lambda trials, seed: [
         {"maxDepth": depth, "maxIter": 2, "stepSize": 0.1} for depth in (1, 3)])
