@@ -155,7 +155,7 @@ def toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     has no words and is scored as such.  Other columns of the input are ignored.
     """
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = KeyTable(12)
+        table = KeyTable(len(model.words).bit_length() + 2)
         table.add(model.words)
         for batch in batches:
             offsets, data = buffers(pc.utf8_lower(batch.column(1)))

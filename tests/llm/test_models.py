@@ -15,7 +15,7 @@ from flightlens.llm.languages import marginals, text_languages, train_languages
 from flightlens.llm.neighbours import nearest_neighbours
 from flightlens.llm.quality import text_quality, train_quality
 from flightlens.llm.samples import held_out
-from flightlens.llm.toxicity import toxicity, train_severity
+from flightlens.llm.toxicity import SeverityModel, toxicity, train_severity
 
 ODD = "doc_id long, text string, score string"
 ODD_ROWS = [(1, None, "x"), (2, "", None), (3, "123 !!", None), (None, "words", None), (3, "word " * 30_000, None)]
@@ -86,6 +86,13 @@ def test_toxicity_of_held_out_texts(spark, larger):
     assert share[1] > 0.7 and share[0] < 0.01
 
 
+def test_toxicity_model_of_many_words(spark):
+    words = np.unique(np.random.default_rng(4).integers(1, 2**63, 20_000, dtype=np.uint64))
+    model = SeverityModel(words, np.ones(len(words)), np.array([1.0, 2.0, 3.0]))
+    docs = spark.createDataFrame([(1, "some made up words"), (2, None)], "doc_id long, text string")
+    assert [r.toxic for r in toxicity(docs, model).collect()] == [False, False]
+
+
 def test_models_take_odd_rows_and_missing_labels(spark):
     docs = spark.createDataFrame(ODD_ROWS, ODD)
     none = spark.createDataFrame([], "doc_id long, label int, toxic int")
