@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from flightlens.session import shared_dir
 
 
-def ordered_number(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does; of a string, its first six bytes count."""
+def ordered(df: DataFrame, name: str) -> Column:
+    """The column as a string or number, with nulls before all else."""
     if dict(df.dtypes)[name] == "string":
-        return F.coalesce(F.conv(F.rpad(F.substring(F.hex(name), 1, 12), 12, "0"), 16, 10).cast("double"), F.lit(-1.0))
+        return F.coalesce(name, F.lit(""))
     return F.coalesce(F.col(name).cast("double"), F.lit(-1.0))
 
 
@@ -48,13 +48,28 @@ def hilbert_index(df: DataFrame, names: list[str], bits: int, out: str) -> DataF
     return df.withColumn(out, index).drop(*axes, "_flips")
 
 
+def string_cuts(df: DataFrame, name: str, shares: Column) -> list[str]:
+    """Strings that cut a column's distinct values, in their order, into parts of equal number."""
+    numbered = (df.select(name).distinct().repartitionByRange(name).sortWithinPartitions(name)
+                .withColumn("_number", F.monotonically_increasing_id()).checkpoint())
+    places = numbered.agg(F.percentile_approx("_number", shares, 1000)).first()[0]
+    return [r[0] for r in numbered.filter(F.col("_number").isin(places or [])).select(name).collect()]
+
+
 def quantised(df: DataFrame, names: list[str], bits: int) -> DataFrame:
-    """Replace each column by the number of its quantile, 0 to 2 ** ``bits`` - 1."""
+    """Replace each column by the number of its quantile, 0 to 2 ** ``bits`` - 1.
+
+    Numbers have quantiles of rows, strings those of distinct values.
+    """
     parts = 2**bits
     shares = F.array(*[F.lit(i / parts) for i in range(1, parts)])
-    cuts = df.agg(*[F.percentile_approx(n, shares, 1000).alias(n) for n in names]).first()
+    strings = [n for n in names if dict(df.dtypes)[n] == "string"]
+    cuts = {n: string_cuts(df, n, shares) for n in strings}
+    numbers = [n for n in names if n not in strings]
+    if numbers:
+        cuts |= df.agg(*[F.percentile_approx(n, shares, 1000).alias(n) for n in numbers]).first().asDict()
     return df.withColumns({
-        n: sum((F.col(n) > c).cast("int") for c in sorted(set(cuts[n] or []))) + F.lit(0) for n in names})
+        n: sum((F.col(n) > F.lit(c)).cast("int") for c in sorted(set(cuts[n] or []))) + F.lit(0) for n in names})
 
 
 def curve_shards(documents: DataFrame, dimensions: list[str], shards: int = 8, bits: int = 5) -> DataFrame:
@@ -75,7 +90,7 @@ def curve_shards(documents: DataFrame, dimensions: list[str], shards: int = 8, b
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        *[ordered_number(documents, d).alias(f"_{d}") for d in own]).checkpoint()
+        *[ordered(documents, d).alias(f"_{d}") for d in own]).checkpoint()
     rows = rows.withColumn("_size", F.col("size").cast("double"))
     axes = [f"_{d}" for d in dimensions]
     placed = hilbert_index(quantised(rows, axes, bits), axes, bits, "_curve")
