@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from flightlens.llm.texts import buffers
 
 #: Kinds in the order in which spans with the same start are listed.
-KINDS = ("assign", "access", "hex")
+KINDS = ("assign", "access", "hex", "unread")
+#: Place in ``KINDS`` of compressed data that was too large to be read to its end.
+UNREAD = 3
 ASSIGN = re.compile(
     r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([a-z0-9+/_.=-]+)", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -35,7 +37,7 @@ LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 LEAST_LINE = 16
 #: First bytes of gzip and zlib data.
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
-#: Bytes that one text's compressed layers may grow to, all together.
+#: Bytes that one text's compressed layers may grow to, all together; what exceeds them is ``unread``.
 MOST_UNPACKED = 1 << 28
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -149,6 +151,8 @@ class Hidden:
         self.unpacked: dict[str, tuple[str, bool]] = {}
         self.opened: dict[str, tuple[set[int], list[str]]] = {}
         self.found: dict[str, set[int]] = {}
+        #: Decoded texts that miss something, for lack of room.
+        self.cut: set[str] = set()
 
     def unpack(self, run: str) -> tuple[str, bool]:
         """What a base64 run holds, also compressed by zlib or gzip, and whether that is one whole."""
@@ -159,7 +163,7 @@ class Hidden:
     def decoded(self, run: str) -> tuple[str, bool]:
         if len(run) % 4 == 1:
             return "", False
-        data, whole = b64decode(run + "=" * (-len(run) % 4)), None
+        data, whole, cut = b64decode(run + "=" * (-len(run) % 4)), None, False
         while data[:2] in COMPRESSED and self.room > 0:
             stream = zlib.decompressobj(47)
             try:
@@ -168,7 +172,11 @@ class Hidden:
                 break
             whole = whole is not False and stream.eof and not stream.unused_data
             self.room -= len(data)
-        return as_text(data), is_text(data) if whole is None else whole
+            cut |= self.room <= 0 and not stream.eof
+        text = as_text(data)
+        if cut or self.room <= 0 and data[:2] in COMPRESSED:
+            self.cut.add(text)
+        return text, is_text(data) if whole is None else whole
 
     def runs(self, text: str) -> Iterator[tuple[int, int, str]]:
         """Start, end and decoded text of the base64 runs.
@@ -194,7 +202,8 @@ class Hidden:
         if text not in self.opened:
             below = [layer.text for layer in replaced_layers(Layer(text, [(0, 0, len(text), True)]))]
             below += [decoded for _, _, decoded in self.runs(text)]
-            self.opened[text] = {kind for _, kind, _ in base_spans(text)}, below
+            unread = {UNREAD} if text in self.cut else set()
+            self.opened[text] = {kind for _, kind, _ in base_spans(text)} | unread, below
         return self.opened[text]
 
     def kinds(self, text: str) -> set[int]:
@@ -304,7 +313,8 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     ``access`` (access key ids) and ``hex`` (24 or more lower-case hexadecimal digits).  URL bytes,
     Unicode escapes, base64 and zlib or gzip data in it are opened layer by layer; a secret found
     there has the span of the encoded text that holds it.  Base64 may be broken over lines of 16 or
-    more characters, and what it holds need not be printable.
+    more characters, and what it holds need not be printable.  Compressed data that would take more
+    than ``MOST_UNPACKED`` bytes has a span of kind ``unread``, as secrets may be left in it.
 
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` and
     ``base_sha256`` of the plain spans, and ``spans`` with all, as ``kind:start:end`` in code
@@ -331,6 +341,7 @@ def secret_spans(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The same rows and columns, with ``mark`` in the text for each run of overlapping secrets.
 
+    Compressed data too large to be read counts as a secret.
     A null text stays null.
     """
     place = documents.columns.index("text")

@@ -10,6 +10,7 @@ import textwrap
 import urllib.parse
 import zlib
 
+from flightlens.llm import secrets
 from flightlens.llm.decontamination import benchmark_matches
 from flightlens.llm.secrets import redact_secrets, secret_spans
 from flightlens.llm.sharding import curve_shards, hilbert_index
@@ -134,6 +135,25 @@ def test_shards_have_even_rows_and_gapless_slots(spark):
     assert curve_shards(spark.createDataFrame([], schema), ["source", "size"]).isEmpty()
 
 
+def test_shards_keep_sources_apart_that_begin_alike(spark):
+    rows = [(i, "text", f"https://www.example.org/{i % 64:02d}", "en") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    held = {}
+    for r in curve_shards(docs, ["source", "lang"]).collect():
+        held.setdefault(r.shard, set()).add(r.doc_id % 64)
+    assert len(held) == 8 and all(max(s) - min(s) < 12 for s in held.values())
+
+
+def test_compressed_data_too_large_to_read_is_reported(monkeypatch):
+    monkeypatch.setattr(secrets, "MOST_UNPACKED", 1_000)
+    small, large = (b64(zlib.compress(b"plain words " * n + SECRET.encode())) for n in (10, 200))
+    text = f"{small} and {large}"
+    spans = secrets.all_spans(text)
+    at = text.index(large)
+    assert {(start, secrets.KINDS[kind]) for start, kind, _ in spans} == {(0, "assign"), (at, "unread")}
+    assert secrets.redacted(text, spans, "#") == "# and #"
+
+
 def test_plain_secrets_equal_a_scan_by_hand(spark):
     draw = random.Random(9)
     # Invented pieces around the least lengths of each kind.
