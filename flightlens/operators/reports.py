@@ -109,25 +109,39 @@ def airport_taxi_times(dashboard: DataFrame) -> DataFrame:
                  F.avg(F.when(~F.col("dep"), F.col("taxi"))).alias("avg_taxi_in")))
 
 
-def delay_totals(flights: DataFrame) -> DataFrame:
-    """One row of totals: dates, flights, delayed flights, minutes, cause sums, mean delay.
+TOTAL_LABELS = dict(zip(CAUSE_COLUMNS, ["Carrier", "Weather", "NAS", "Security", "LateAircraft"]))
+
+
+def delay_parts(flights: DataFrame, keys: list[str]) -> DataFrame:
+    """Dates, counts and sums per group of flights, from which :func:`merged_totals` makes totals.
 
-    Works on staged or dashboard rows (``DepartureDelayed`` boolean or 0/1).  Sums and the
-    mean are rounded to whole numbers, halves away from zero; the mean over delayed flights
-    is a conditional aggregate in the same pass.
+    Works on staged or dashboard rows (``DepartureDelayed`` boolean or 0/1).
     """
     delayed = F.col("DepartureDelayed").cast("boolean")
-    aggs = [F.min("FlightDate").alias("MinFlightDate"), F.max("FlightDate").alias("MaxFlightDate"),
-            F.count("*").alias("TotalFlights"),
-            F.count_if(delayed).alias("TotalDepartureDelayed"),
-            F.round(F.sum("DepartureDelayMinutes"), 0).alias("TotalDepartureDelayMinutes")]
-    labels = ["Carrier", "Weather", "NAS", "Security", "LateAircraft"]
-    aggs += [F.round(F.sum(c), 0).alias(f"Total{lab}DelayMinutes") for c, lab in zip(CAUSE_COLUMNS, labels)]
-    aggs.append(F.round(F.avg(F.when(delayed, F.col("DepartureDelayMinutes"))), 0)
-                .alias("AvgDepartureDelayMinutes"))
-    out = flights.agg(*aggs)
-    return out.select(*[F.col(c).cast("double") if c.startswith("Total") and "Minutes" in c
-                        or c == "AvgDepartureDelayMinutes" else F.col(c) for c in out.columns])
+    late = F.when(delayed, F.col("DepartureDelayMinutes"))
+    return flights.groupBy(*keys).agg(
+        F.min("FlightDate").alias("first_date"), F.max("FlightDate").alias("last_date"), F.count("*").alias("flights"),
+        F.count_if(delayed).alias("delayed"), F.sum("DepartureDelayMinutes").alias("minutes"),
+        F.sum(late).alias("late_minutes"), F.count(late).alias("late_flights"), *[F.sum(c).alias(c) for c in CAUSE_COLUMNS])
+
+
+def merged_totals(parts: DataFrame) -> DataFrame:
+    """One row of totals over groups of flights, rounded to whole numbers, halves away from zero."""
+    def minutes(value: Column, name: str) -> Column:
+        return F.round(value, 0).cast("double").alias(name)
+
+    return parts.agg(
+        F.min("first_date").alias("MinFlightDate"), F.max("last_date").alias("MaxFlightDate"),
+        F.coalesce(F.sum("flights"), F.lit(0)).alias("TotalFlights"),
+        F.coalesce(F.sum("delayed"), F.lit(0)).alias("TotalDepartureDelayed"),
+        minutes(F.sum("minutes"), "TotalDepartureDelayMinutes"),
+        *[minutes(F.sum(c), f"Total{label}DelayMinutes") for c, label in TOTAL_LABELS.items()],
+        minutes(F.try_divide(F.sum("late_minutes"), F.sum("late_flights")), "AvgDepartureDelayMinutes"))
+
+
+def delay_totals(flights: DataFrame) -> DataFrame:
+    """One row of totals: dates, flights, delayed flights, minutes, cause sums, mean delay of delayed flights."""
+    return merged_totals(delay_parts(flights, []))
 
 
 # Delay cause labels and the totals column each one reports.

@@ -24,6 +24,8 @@ from flightlens.sources import sinks, tables
 log = logging.getLogger(__name__)
 
 PARTITION = "flight_month"
+#: Columns by which the summaries' monthly counts and sums are kept.
+ROUTE = ["AirlineName", "OriginAirport", "OriginState", "DestinationAirport"]
 CLUSTER = ["AirlineName", "OriginCity", "DestinationCity", "DepartureWeatherCondition"]
 
 
@@ -185,10 +187,35 @@ def load_cursor(spark: SparkSession, root: str, path: str) -> int:
     return int(first)
 
 
+def month_parts(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Counts and sums per month, airline and route of the dashboard table, kept at ``out``.
+
+    Only months written since the last call are read.  They are told by their files' names, so a
+    month that was replaced, or whose summary was stopped, is read again.
+    """
+    schema = f"{PARTITION} int, version string"
+    current = spark.createDataFrame(list(sinks.partition_versions(spark, path, PARTITION).items()), schema)
+    kept = sinks.read_table_if_exists(spark, out)
+    known = spark.createDataFrame([], schema) if kept is None else kept.select(PARTITION, "version").distinct()
+    stale = [r[PARTITION] for r in current.join(known, [PARTITION, "version"], "left_anti").collect()]
+    if stale:
+        rows = spark.read.parquet(path).filter(F.col(PARTITION).isin(stale))
+        parts = reports.delay_parts(rows, [PARTITION, *ROUTE]).join(F.broadcast(current), PARTITION)
+        sinks.write_partitions(parts.repartition(PARTITION), out, [PARTITION])
+        kept = sinks.read_table_if_exists(spark, out)
+        if kept is None:
+            return parts
+    # What an emptied month left behind has an old version.
+    return kept.join(F.broadcast(current), [PARTITION, "version"], "left_semi")
+
+
 def refresh_summaries(spark: SparkSession, path: str, out: str) -> None:
-    """Rebuild totals, the cause summary, the lookup lists and the airport-state map."""
-    t = read_dashboard(spark, path)
-    totals = reports.delay_totals(t).cache()
+    """Bring totals, the cause summary, the lookup lists and the airport-state map up to date."""
+    if sinks.read_table_if_exists(spark, path) is None:
+        t = reports.delay_parts(read_dashboard(spark, path), ROUTE)
+    else:
+        t = month_parts(spark, path, f"{out}/months")
+    totals = reports.merged_totals(t).cache()
     totals.write.mode("overwrite").parquet(f"{out}/delay_totals")
     sinks.export_csv(reports.delay_cause_summary(totals), f"{out}/delay_cause_summary")
     values = reports.lookup_values(t).cache()

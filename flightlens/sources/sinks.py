@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,20 @@ def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_cols:
     writer.partitionBy(partition_col).parquet(path)
 
 
+def partition_versions(spark: SparkSession, path: str, column: str) -> dict[int, str]:
+    """A digest of the file names in each integer partition, which every write of it changes."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for folder in fs.listStatus(root):
+        name, _, value = folder.getPath().getName().partition("=")
+        if folder.isDirectory() and name == column and value.isdigit():
+            files = sorted(f.getPath().getName() for f in fs.listStatus(folder.getPath()))
+            found[int(value)] = sha256("\n".join(files).encode()).hexdigest()
+    return found
+
+
 def latest_partition(spark: SparkSession, path: str, column: str) -> int | None:
     """Largest integer value of a partition column, from the folder names alone."""
     jvm = spark.sparkContext._jvm

@@ -8,7 +8,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.operators import staging
+from flightlens.operators import reports, staging
 from flightlens.plans import inputs, loads
 from flightlens.sources import sinks, tables
 from flightlens.sources.archives import read_zipped_csv
@@ -68,6 +68,32 @@ def test_catch_up_equals_full_dashboard(spark, sf0001, tmp_path):
     assert states.count() == inputs.dashboard(spark, sf0001).select("OriginAirport").distinct().count()
 
 
+def test_summaries_read_changed_months_only(spark, sf0001, tmp_path, monkeypatch):
+    path, out, read = str(tmp_path / "dashboard"), str(tmp_path / "summaries"), []
+    _, table = loads.init_dashboard_table(spark, sf0001, path)
+    parts = reports.delay_parts
+
+    def noted(rows, keys):
+        read.append(sorted(r[0] for r in rows.select("flight_month").distinct().collect()))
+        return parts(rows, keys)
+
+    def totals_match():
+        loads.refresh_summaries(spark, path, out)
+        monkeypatch.setattr(reports, "delay_parts", parts)
+        expected = reports.delay_totals(loads.read_dashboard(spark, path))
+        monkeypatch.setattr(reports, "delay_parts", noted)
+        return same(spark.read.parquet(f"{out}/delay_totals"), expected)
+
+    monkeypatch.setattr(reports, "delay_parts", noted)
+    assert totals_match() and totals_match() and len(read) == 1 and len(read[0]) > 2
+    first, second = read[0][:2]
+    kept = table.where(F.date_format("FlightDate", "yyyyMM") == str(first)).limit(7).checkpoint()
+    sinks.write_partition(kept.withColumn("flight_month", F.lit(first)), path, "flight_month", first)
+    assert totals_match() and read[1:] == [[first]]
+    sinks.write_partition(kept.limit(0).withColumn("flight_month", F.lit(second)), path, "flight_month", second)
+    assert totals_match() and read[2:] == [[]]
+
+
 def test_rewrite_period_leaves_other_months(spark, sf0001, tmp_path):
     path = str(tmp_path / "staged")
     loads.write_staged(spark, sf0001, path)
