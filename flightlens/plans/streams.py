@@ -9,6 +9,17 @@ from flightlens.plans import inputs
 from flightlens.session import scratch_path
 from flightlens.streaming import jobs
 
+#: A stored table waits as one backlog, which a few large batches drain.
+BACKLOG_FILES = 1000
+
+
+def _table(root: str, name: str) -> str:
+    """Pattern that matches just this raw table, be it one file or a folder of part files.
+
+    As a plain path, a stream takes folders only.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
 
 def stream_stage_flights(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-flights")
@@ -20,8 +31,8 @@ def stream_stage_flights(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_month_totals(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-totals")
-    q = jobs.month_totals_stream(spark, root, inputs.airlines(spark, root), f"{base}/totals",
-                                 f"{base}/checkpoint", glob="flight_records.parquet")
+    q = jobs.month_totals_stream(spark, _table(root, "flight_records"), inputs.airlines(spark, root),
+                                 f"{base}/totals", f"{base}/checkpoint", files_per_batch=BACKLOG_FILES)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/totals")
 

@@ -25,16 +25,21 @@ from flightlens.sources.tables import (
 
 def file_stream(spark: SparkSession, folder: str, types: list[tuple[str, str]], glob: str = "*.parquet",
                 files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, bound by name to declared types."""
+    """Parquet files arriving in ``folder`` as a stream, bound by name to declared types.
+
+    ``folder`` may be a pattern.  A large backlog is read faster with more
+    ``files_per_batch``, since every micro-batch has a fixed cost.
+    """
     raw = (spark.readStream.schema(ddl(types)).option("pathGlobFilter", glob)
            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
     return bind_by_name(raw, types)
 
 
 def stage_flights_stream(spark: SparkSession, folder: str, airlines: DataFrame, out_path: str,
-                         checkpoint: str, glob: str = "*.parquet", available_now: bool = True) -> StreamingQuery:
+                         checkpoint: str, glob: str = "*.parquet", available_now: bool = True,
+                         files_per_batch: int = 1) -> StreamingQuery:
     """Stage flight files as they arrive; appends to the staged table by file period."""
-    staged = staging.stage_flights(file_stream(spark, folder, FLIGHT_RECORD_TYPES, glob), airlines)
+    staged = staging.stage_flights(file_stream(spark, folder, FLIGHT_RECORD_TYPES, glob, files_per_batch), airlines)
     writer = (staged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .option("path", out_path).partitionBy("file_period").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -42,13 +47,14 @@ def stage_flights_stream(spark: SparkSession, folder: str, airlines: DataFrame,
 
 
 def month_totals_stream(spark: SparkSession, folder: str, airlines: DataFrame, out_path: str,
-                        checkpoint: str, glob: str = "*.parquet", available_now: bool = True) -> StreamingQuery:
+                        checkpoint: str, glob: str = "*.parquet", available_now: bool = True,
+                        files_per_batch: int = 1) -> StreamingQuery:
     """Running flights, delayed flights and delay minutes per flight month.
 
     The complete result is rewritten after every micro-batch; the aggregation state lives
     in the checkpoint, so a restart continues the totals.
     """
-    staged = staging.stage_flights(file_stream(spark, folder, FLIGHT_RECORD_TYPES, glob), airlines)
+    staged = staging.stage_flights(file_stream(spark, folder, FLIGHT_RECORD_TYPES, glob, files_per_batch), airlines)
     totals = (staged.groupBy(F.year("FlightDate").cast("int").alias("Year"),
                              F.month("FlightDate").cast("int").alias("Month"))
               .agg(F.count("*").alias("flights"), F.count_if(F.col("DepartureDelayed")).alias("delayed"),
@@ -64,9 +70,10 @@ def month_totals_stream(spark: SparkSession, folder: str, airlines: DataFrame, o
 
 
 def stage_weather_stream(spark: SparkSession, folder: str, landing: str, out_path: str, checkpoint: str,
-                         glob: str = "*.parquet", available_now: bool = True) -> StreamingQuery:
+                         glob: str = "*.parquet", available_now: bool = True,
+                         files_per_batch: int = 1) -> StreamingQuery:
     """Stage weather feed rows as they arrive, restaging every feed a batch touches."""
-    stream = file_stream(spark, folder, AIRPORT_WEATHER_TYPES, glob)
+    stream = file_stream(spark, folder, AIRPORT_WEATHER_TYPES, glob, files_per_batch)
 
     def restage(batch: DataFrame, batch_id: int) -> None:
         touched = [r["feed_period"] for r in batch.select("feed_period").distinct().collect()]
