@@ -23,8 +23,8 @@ def _table(root: str, name: str) -> str:
 
 def stream_stage_flights(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-flights")
-    q = jobs.stage_flights_stream(spark, root, inputs.airlines(spark, root), f"{base}/staged",
-                                  f"{base}/checkpoint", glob="flight_records.parquet")
+    q = jobs.stage_flights_stream(spark, _table(root, "flight_records"), inputs.airlines(spark, root),
+                                  f"{base}/staged", f"{base}/checkpoint", files_per_batch=BACKLOG_FILES)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/staged").select(*staging.STAGED_FLIGHT_COLUMNS)
 
