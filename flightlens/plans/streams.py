@@ -39,7 +39,7 @@ def stream_month_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_stage_weather(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "stream-weather")
-    q = jobs.stage_weather_stream(spark, root, f"{base}/landing", f"{base}/staged", f"{base}/checkpoint",
-                                  glob="airport_weather.parquet")
+    q = jobs.stage_weather_stream(spark, _table(root, "airport_weather"), f"{base}/landing", f"{base}/staged",
+                                  f"{base}/checkpoint", files_per_batch=BACKLOG_FILES)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/staged").select(*staging.STAGED_WEATHER_COLUMNS)

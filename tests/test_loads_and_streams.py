@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.operators import reports, staging
-from flightlens.plans import inputs, loads
+from flightlens.plans import inputs, loads, streams
 from flightlens.sources import sinks, tables
 from flightlens.sources.archives import read_zipped_csv
 from flightlens.sources.tables import FLIGHT_RECORD_TYPES
@@ -222,3 +222,14 @@ def test_months_without_rows_clear_staged_weather_and_quarantine(spark, sf0001,
     loads.write_quarantine(spark, no_flights, quarantine, 202312)
     for path, column in ((weather, "feed_period"), (quarantine, "file_period")):
         assert [r[0] for r in spark.read.parquet(path).select(column).distinct().collect()] == [202311]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path, parts):
+    for name in ("flight_records", "airport_weather"):
+        tables.read_table(spark, sf0001, name).repartition(parts).write.parquet(str(tmp_path / f"{name}.parquet"))
+    tables.read_table(spark, sf0001, "airline_lookup").write.parquet(str(tmp_path / "airline_lookup.parquet"))
+    root = str(tmp_path)
+    assert same(streams.stream_stage_flights(spark, root), inputs.staged_flights(spark, sf0001))
+    assert same(streams.stream_stage_weather(spark, root), inputs.staged_weather(spark, sf0001))
+    assert same(streams.stream_month_totals(spark, root), streams.stream_month_totals(spark, sf0001))
