@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from flightlens.operators import enrich
 from flightlens.plans import inputs, reporting
 
 
@@ -38,3 +39,17 @@ def test_report_reads_only_needed_columns(spark, sf001):
     scans = re.findall(r"ReadSchema: struct<([^\n]*)", plan)
     flights = [s for s in scans if "CRSDepTime" in s]
     assert flights and not any("Tail_Number" in s or "AirTime:" in s and "CarrierDelay" in s for s in flights)
+
+
+def test_flights_are_filled_from_peers_without_a_shuffle_of_their_own(spark, sf0001):
+    staged, weather = inputs.staged_flights(spark, sf0001), inputs.staged_weather(spark, sf0001)
+    weather = weather.where("Airport > 'M'")
+    columns = enrich.DASHBOARD_WEATHER
+    expected = enrich.match_weather(staged, weather, columns).where("HasDepartureWeather OR HasArrivalWeather")
+    for end in enrich.ENDS:
+        expected = enrich.peer_fill(expected, end, columns, enrich.FILL_DEFAULTS)
+    filled = enrich.matched_with_current_weather(staged, weather)
+    assert "min_by" not in filled._jdf.queryExecution().optimizedPlan().toString()
+    names = [*enrich.STAGED_FLIGHT_COLUMNS, *(f"{e.prefix}{c}" for e in enrich.ENDS for c in columns)]
+    got, wanted = filled.select(*names).collect(), expected.select(*names).collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, wanted))
