@@ -18,7 +18,7 @@ from flightlens.functions.clock import period_of
 from flightlens.operators import dimensions, enrich, quality, reports, staging
 from flightlens.operators.enrich import CAUSE_COLUMNS, DASHBOARD_COLUMNS, DASHBOARD_SCHEMA
 from flightlens.plans import inputs
-from flightlens.session import scratch_path, shared_dir
+from flightlens.session import scratch_path, stored
 from flightlens.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -110,8 +110,7 @@ def init_dashboard_table(spark: SparkSession, root: str, path: str) -> tuple[boo
     if sinks.table_has_rows(spark, path):
         log.warning("dashboard table %s already holds rows; first load refused", path)
         return False, read_dashboard(spark, path)
-    shared_dir(spark)
-    return True, write_dashboard(spark, inputs.dashboard(spark, root).checkpoint(), path)
+    return True, write_dashboard(spark, stored(inputs.dashboard(spark, root), "dashboard-rows"), path)
 
 
 def dashboard_rows_for_period(spark: SparkSession, root: str, period: int) -> DataFrame:
@@ -127,8 +126,7 @@ def append_dashboard_period(spark: SparkSession, root: str, path: str, period: i
     """
     if sinks.unfinished(spark, path):
         raise RefusedLoad(f"the first load of {path} was stopped; run it again before adding months")
-    shared_dir(spark)
-    rows = dashboard_rows_for_period(spark, root, period).checkpoint()
+    rows = stored(dashboard_rows_for_period(spark, root, period), "dashboard-rows")
     if rows.isEmpty():
         sinks.write_partition(rows, path, PARTITION, period)
         return read_dashboard(spark, path)
@@ -144,15 +142,14 @@ def correct_dashboard_history(spark: SparkSession, root: str, path: str) -> Data
     are replaced; a table without rows is loaded whole.  The months follow from the raw records
     alone, so the job can be run again after a stop.
     """
-    shared_dir(spark)
     raw, feed = tables.flight_records(spark, root), tables.airport_weather(spark, root)
     records = staging.corrected_records(raw)
     loaded = sinks.table_has_rows(spark, path)
     if loaded:
         months = [r["month"] for r in staging.changed_months(raw).collect()]
         records, feed = records.filter(F.col("file_period").isin(months)), feed.filter(F.col("feed_period").isin(months))
-    rows = enrich.build_dashboard(staging.stage_flights(records, inputs.airlines(spark, root)),
-                                  staging.stage_weather(feed)).checkpoint()
+    rows = stored(enrich.build_dashboard(staging.stage_flights(records, inputs.airlines(spark, root)),
+                                         staging.stage_weather(feed)), "dashboard-rows")
     if not loaded:
         return write_dashboard(spark, rows, path)
     sinks.write_clustered(_with_partition(rows), path, PARTITION, CLUSTER)
@@ -165,12 +162,11 @@ def build_dashboard_from_stations(spark: SparkSession, root: str, base: str) ->
     Below ``base`` it writes the observations picked for each airport, the staged weather and the
     dashboard table, all partitioned by month, and returns the table.
     """
-    shared_dir(spark)
     observed = write_airport_observations(spark, root, f"{base}/observations")
     feed = tables.bind_by_name(observed.withColumnRenamed("period", "feed_period"), tables.AIRPORT_WEATHER_TYPES)
     sinks.write_partitions(staging.stage_weather(feed), f"{base}/weather", ["feed_period"])
-    rows = enrich.build_dashboard(inputs.staged_flights(spark, root), spark.read.parquet(f"{base}/weather")).checkpoint()
-    return write_dashboard(spark, rows, f"{base}/dashboard")
+    rows = enrich.build_dashboard(inputs.staged_flights(spark, root), spark.read.parquet(f"{base}/weather"))
+    return write_dashboard(spark, stored(rows, "dashboard-rows"), f"{base}/dashboard")
 
 
 def load_cursor(spark: SparkSession, root: str, path: str) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightlens.operators import reports, staging
 from flightlens.plans import inputs, loads, streams
 from flightlens.sources import sinks, tables
+from flightlens.session import local_path, shared_dir
 from flightlens.sources.archives import read_zipped_csv
 from flightlens.sources.tables import FLIGHT_RECORD_TYPES
 from flightlens.streaming import jobs
@@ -233,3 +234,13 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path, parts):
     assert same(streams.stream_stage_flights(spark, root), inputs.staged_flights(spark, sf0001))
     assert same(streams.stream_stage_weather(spark, root), inputs.staged_weather(spark, sf0001))
     assert same(streams.stream_month_totals(spark, root), streams.stream_month_totals(spark, sf0001))
+
+
+def test_first_load_keeps_interim_rows_compressed(spark, sf0001, tmp_path):
+    from pathlib import Path
+
+    shared = Path(local_path(shared_dir(spark)))
+    before = set(shared.glob("rdd-*"))
+    ran, table = loads.init_dashboard_table(spark, sf0001, str(tmp_path / "dashboard"))
+    assert ran and table.count() > 0
+    assert set(shared.glob("rdd-*")) == before
