@@ -236,3 +236,18 @@ def test_wide_table_weather_equals_separate_features(spark, sf0001):
     matched = dep.distinct()
     assert matched.count() > 0
     assert matched.exceptAll(separate).isEmpty()
+
+
+def test_only_repeated_rows_are_grouped_by_all_columns(spark, sf0001):
+    from flightlens.sources import tables
+
+    raw = tables.flight_records(spark, sf0001)
+    twice = raw.unionByName(raw.limit(7)).cache()
+    found = staging.duplicate_flight_rows(twice)
+    plain = twice.groupBy(*twice.columns).count().where("count > 1")
+    assert found.count() >= 7
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    every = staging.duplicate_flight_rows(twice, broadcast_records=0)
+    assert every.exceptAll(plain).isEmpty() and plain.exceptAll(every).isEmpty()
+    twice.unpersist()
