@@ -251,3 +251,18 @@ def test_only_repeated_rows_are_grouped_by_all_columns(spark, sf0001):
     every = staging.duplicate_flight_rows(twice, broadcast_records=0)
     assert every.exceptAll(plain).isEmpty() and plain.exceptAll(every).isEmpty()
     twice.unpersist()
+
+
+def test_records_without_copies_are_not_compared(spark, sf0001):
+    from flightlens.sources import tables
+
+    raw = tables.flight_records(spark, sf0001)
+    own = [c for c in raw.columns if c != "file_period"]
+    # Copies made up for the test, delivered again in a later file.
+    late = raw.unionByName(raw.limit(7).withColumn("file_period", F.lit(203001))).cache()
+    plain = late.select(*own).distinct()
+    found = staging.corrected_records(late)
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+    for records in (found, staging.corrected_records(late, broadcast_records=0)):
+        assert records.count() == plain.count() and records.select(*own).exceptAll(plain).isEmpty()
+    late.unpersist()
