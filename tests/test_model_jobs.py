@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +91,16 @@ def test_search_marks_the_trial_with_the_best_recall(rows, monkeypatch):
     assert len(trials) == 4 and val[val.chosen].recall.item() == val.recall.max()
 
 
+def test_fits_run_side_by_side(spark):
+    together = threading.Barrier(2, timeout=20)
+
+    def job(n):
+        together.wait()
+        return spark.range(n).count()
+
+    assert train.side_by_side(spark, [partial(job, 3), partial(job, 5)]) == [3, 5]
+
+
 def test_contract_check_names_a_broken_column(spark, sf0001):
     report = reporting.dashboard_contract_check(spark, sf0001).collect()
     assert [r.column for r in report] == DASHBOARD_COLUMNS and all(r.ok for r in report)
