@@ -53,3 +53,16 @@ def test_flights_are_filled_from_peers_without_a_shuffle_of_their_own(spark, sf0
     names = [*enrich.STAGED_FLIGHT_COLUMNS, *(f"{e.prefix}{c}" for e in enrich.ENDS for c in columns)]
     got, wanted = filled.select(*names).collect(), expected.select(*names).collect()
     assert got and sorted(map(repr, got)) == sorted(map(repr, wanted))
+
+
+def test_flights_stream_past_weather_that_is_too_large_to_broadcast(spark, sf0001):
+    staged, weather = inputs.staged_flights(spark, sf0001), inputs.staged_weather(spark, sf0001)
+    columns = enrich.DASHBOARD_WEATHER
+    for match in (enrich.match_weather,
+                  lambda f, w, c, **k: enrich.match_filled_weather(f, w, c, enrich.FILL_DEFAULTS, **k)):
+        large = match(staged, weather, columns, broadcast_rows=None)
+        small = match(staged, weather, columns)
+        # Sorting would keep all flights of a task in memory, or spill them.
+        assert plan_text(large).count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan_text(large)
+        got, wanted = large.collect(), small.select(*large.columns).collect()
+        assert got and sorted(map(repr, got)) == sorted(map(repr, wanted))
