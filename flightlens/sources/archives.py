@@ -2,28 +2,31 @@
 
 Monthly on-time files are published as zip archives holding one CSV.  The archives are
 listed and read with Spark's ``binaryFile`` source, so each task opens its own archives;
-the CSV members are parsed in chunks with pandas inside ``mapInPandas`` (as text, so no
+the CSV members are parsed in chunks with pandas inside ``mapInArrow`` (as text, so no
 type is guessed), and the declared types are then applied by column name in the JVM.
 """
 
 from __future__ import annotations
 
 import fnmatch
-import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.sources.tables import bind_by_name
 
 
 def _rows_of_archives(columns: list[str], member_glob: str, chunk_rows: int):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([(c, pa.string()) for c in [*columns, "source_file"]])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                # Read in place: a batch holds many archives, and a copy would double them.
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
                     for member in archive.namelist():
                         if not fnmatch.fnmatch(member.rsplit("/", 1)[-1], member_glob):
                             continue
@@ -34,13 +37,13 @@ def _rows_of_archives(columns: list[str], member_glob: str, chunk_rows: int):
                                 out = pd.DataFrame({c: chunk[lower[c.lower()]] if c.lower() in lower
                                                     else None for c in columns})
                                 out["source_file"] = f"{path}!{member}"
-                                yield out.astype(object).where(out.notna(), None)
+                                yield pa.RecordBatch.from_pandas(out, schema, preserve_index=False)
     return read
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, types: list[tuple[str, str]],
                     archive_glob: str = "*.zip", member_glob: str = "*.csv",
-                    chunk_rows: int = 50_000) -> DataFrame:
+                    chunk_rows: int = 5_000) -> DataFrame:
     """Rows of every CSV member of the archives in ``folder``, bound by header name.
 
     Adds ``source_file`` (archive and member).  Each archive is read by one task, in
@@ -50,5 +53,5 @@ def read_zipped_csv(spark: SparkSession, folder: str, types: list[tuple[str, str
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     names = [n for n, _ in types]
     schema = ", ".join(f"`{n}` string" for n in names) + ", source_file string"
-    text = files.mapInPandas(_rows_of_archives(names, member_glob, chunk_rows), schema)
+    text = files.mapInArrow(_rows_of_archives(names, member_glob, chunk_rows), schema)
     return bind_by_name(text, types + [("source_file", "string")])

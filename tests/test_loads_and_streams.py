@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from flightlens.operators import reports, staging
 from flightlens.plans import inputs, loads, streams
 from flightlens.sources import sinks, tables
 from flightlens.session import local_path, shared_dir
-from flightlens.sources.archives import read_zipped_csv
+from flightlens.sources.archives import _rows_of_archives, read_zipped_csv
 from flightlens.sources.tables import FLIGHT_RECORD_TYPES
 from flightlens.streaming import jobs
 
@@ -124,6 +125,18 @@ def test_zip_archives_round_trip(spark, sf0001, tmp_path):
     assert same(back, raw)
 
 
+def test_archives_are_read_in_place_and_in_small_batches(tmp_path):
+    # Both rows and names are made up for the test.
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("a.csv", "Y,x\n" + "\n".join(f"{i},{'' if i == 2 else 'v'}" for i in range(7)))
+        z.writestr("notes.txt", "no rows")
+    files = pa.RecordBatch.from_pydict({"path": ["a.zip"], "content": [(tmp_path / "a.zip").read_bytes()]})
+    batches = list(_rows_of_archives(["x", "y", "z"], "*.csv", 3)(iter([files])))
+    assert [b.num_rows for b in batches] == [3, 3, 1]
+    rows = pa.Table.from_batches(batches).to_pylist()
+    assert rows == [{"x": None if i == 2 else "v", "y": str(i), "z": None, "source_file": "a.zip!a.csv"} for i in range(7)]
+
+
 def test_streamed_staging_survives_restart(spark, sf0001, tmp_path):
     src = tmp_path / "incoming"
     raw = tables.read_table(spark, sf0001, "flight_records")
