@@ -66,3 +66,14 @@ def test_flights_stream_past_weather_that_is_too_large_to_broadcast(spark, sf000
         assert plan_text(large).count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan_text(large)
         got, wanted = large.collect(), small.select(*large.columns).collect()
         assert got and sorted(map(repr, got)) == sorted(map(repr, wanted))
+
+
+def test_flights_cross_the_network_once_and_without_weather(spark, sf0001):
+    staged, weather = inputs.staged_flights(spark, sf0001), inputs.staged_weather(spark, sf0001)
+    columns = enrich.DASHBOARD_WEATHER
+    for large in (enrich.match_weather(staged, weather, columns, broadcast_rows=None),
+                  enrich.match_filled_weather(staged, weather, columns, enrich.FILL_DEFAULTS, broadcast_rows=None)):
+        # Lines below the joins; a shuffle between them would carry the first end's weather.
+        lines = plan_text(large).splitlines()
+        second, first = (i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
+        assert not any("Exchange" in line for line in lines[second:first])
