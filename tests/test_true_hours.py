@@ -157,3 +157,13 @@ def test_recent_rates_know_only_earlier_days(spark):
         for name, own in groups.items():
             assert found[i][f"{name}RecentRate"] == (pytest.approx(sum(own) / len(own)) if own else None)
         assert (found[i].RouteRecentFlights, found[i].label) == (len(groups["Route"]), int(late))
+
+
+@pytest.mark.parametrize("build", [true_hours.enrich_flights_true_hours, true_hours.build_dashboard_true_hours])
+def test_flights_are_not_sorted_for_their_weather(spark, sf0001, build):
+    given = inputs.staged_flights(spark, sf0001), inputs.airport_zones(spark, sf0001), inputs.weather_by_time(spark, sf0001)
+    large, small = build(*given, broadcast_values=0), build(*given)
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    got, wanted = large.collect(), small.collect()
+    assert got and sorted(map(repr, got)) == sorted(map(repr, wanted))
